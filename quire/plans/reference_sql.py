@@ -1,0 +1,117 @@
+"""DuckDB SQL that states what some jobs return, used by the tests as an oracle.
+
+Each constant is a complete query over the raw tables registered as views
+under their own names. Shared sub-queries are written once as CTE text.
+"""
+
+# Current documents: the winning version per path, when it is a readable,
+# visible, top-level file; one leading byte-order mark removed.
+CURRENT_DOCUMENTS_CTE = r"""
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_path
+      ORDER BY modified_at DESC, arrived_at DESC, batch_id DESC) AS rn
+    FROM corpus_files) WHERE rn = 1
+),
+current_documents AS (
+  SELECT doc_path, doc_name,
+         CASE WHEN starts_with(text, chr(65279)) THEN substr(text, 2) ELSE text END AS text,
+         n_bytes, modified_at
+  FROM latest
+  WHERE text IS NOT NULL AND text <> ''
+    AND NOT starts_with(doc_name, '.') AND NOT starts_with(doc_name, '_')
+    AND regexp_full_match(doc_path, '/[^/]+/[^/]+/[^/]+/[^/]+')
+)"""
+
+LINES_CTE = r"""
+split AS (
+  SELECT doc_path, doc_name,
+         string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS arr
+  FROM current_documents
+),
+lines AS (
+  SELECT doc_path, doc_name, i AS line_no, arr[i] AS line
+  FROM (SELECT doc_path, doc_name, arr, unnest(range(1, len(arr) + 1)) AS i FROM split)
+)"""
+
+TFIDF_CTE = r"""
+toks AS (
+  SELECT doc_path, doc_name, regexp_extract_all(text, '[a-zA-Z]+') AS t FROM current_documents
+),
+counts AS (
+  SELECT doc_path, any_value(doc_name) AS doc_name, lower(term) AS term, count(*) AS n,
+         any_value(len(t)) AS doc_len
+  FROM (SELECT doc_path, doc_name, t, unnest(t) AS term FROM toks)
+  GROUP BY doc_path, lower(term)
+),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term),
+ndocs AS (SELECT count(*) AS n_docs FROM current_documents),
+scores AS (
+  SELECT c.term, c.doc_path, c.doc_name, c.n, c.n / c.doc_len AS tf, d.df,
+         (c.n / c.doc_len) * log10(ndocs.n_docs / d.df) AS tfidf
+  FROM counts c JOIN dfs d USING (term), ndocs
+),
+ranked AS (
+  SELECT term, row_number() OVER (PARTITION BY term
+           ORDER BY tfidf DESC, tf DESC, doc_path) AS rank,
+         doc_path, doc_name, tf, tfidf
+  FROM scores
+)"""
+
+INGEST_CORPUS_FOLDER_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + """
+SELECT doc_path, doc_name, text, n_bytes, modified_at FROM current_documents"""
+
+NUMBER_LINES_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + LINES_CTE + """
+SELECT doc_path, line_no, line FROM lines"""
+
+TFIDF_SCORES_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """
+SELECT term, doc_path, doc_name, n, tf, df, tfidf FROM scores"""
+
+RANKED_INDEX_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """
+SELECT term, rank, doc_path, doc_name, tf, tfidf FROM ranked"""
+
+INVERSE_DOC_FREQUENCY_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """
+SELECT term, df, n_docs, log10(n_docs / df) AS idf FROM dfs, ndocs"""
+
+DOC_LENGTHS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + LINES_CTE + """
+SELECT d.doc_path, len(regexp_extract_all(d.text, '[a-zA-Z]+')) AS doc_len,
+       s.n_lines, length(d.text) AS n_chars
+FROM current_documents d
+JOIN (SELECT doc_path, len(arr) AS n_lines FROM split) s USING (doc_path)"""
+
+TERM_STATISTICS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """
+SELECT term, sum(n) AS cf, count(*) AS df, max(n) AS max_n,
+       sum(n) / (SELECT sum(n) FROM counts) AS share
+FROM counts GROUP BY term"""
+
+QUERIES_CTE = r"""
+queries AS (
+  SELECT DISTINCT q AS query FROM (
+    SELECT regexp_replace(query, '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS q
+    FROM search_requests WHERE query IS NOT NULL)
+  WHERE length(q) BETWEEN 1 AND 200
+)"""
+
+KEYWORD_SEARCH_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + LINES_CTE + "," + TFIDF_CTE + "," + QUERIES_CTE + """,
+hits AS (
+  SELECT q.query, r.rank, r.doc_path, r.doc_name, r.tfidf
+  FROM queries q JOIN ranked r ON r.term = q.query
+),
+matching AS (
+  SELECT h.query, h.doc_path, l.line_no
+  FROM hits h JOIN lines l USING (doc_path)
+  WHERE contains(lower(l.line), lower(h.query))
+),
+firsts AS (
+  SELECT query, doc_path, min(line_no) AS first_no,
+         list(line_no ORDER BY line_no)[1:3] AS match_lines
+  FROM matching GROUP BY query, doc_path
+)
+SELECT h.query, h.rank, h.doc_path, h.doc_name, h.tfidf,
+       coalesce(p.line, '') AS prev_line, l.line, coalesce(nx.line, '') AS next_line,
+       f.match_lines
+FROM hits h
+JOIN firsts f USING (query, doc_path)
+JOIN lines l ON l.doc_path = h.doc_path AND l.line_no = f.first_no
+LEFT JOIN lines p ON p.doc_path = h.doc_path AND p.line_no = f.first_no - 1
+LEFT JOIN lines nx ON nx.doc_path = h.doc_path AND nx.line_no = f.first_no + 1"""
