@@ -56,6 +56,12 @@ def current_documents(corpus_files: DataFrame) -> DataFrame:
     return docs.select("doc_path", "doc_name", strip_bom("text").alias("text"), "n_bytes", "modified_at")
 
 
+def delivered_documents(corpus_files: DataFrame) -> DataFrame:
+    """Current documents with their text exactly as delivered (byte-order mark kept)."""
+    latest = latest_versions(corpus_files)
+    return latest.where(is_document(F.col("doc_path"), F.col("doc_name"), F.col("text"))).select(*DOC_COLUMNS)
+
+
 def quarantined_paths(corpus_files: DataFrame) -> DataFrame:
     """Paths whose winning version could not be read (null text), for follow-up."""
     latest = latest_versions(corpus_files)
