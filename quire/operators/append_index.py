@@ -61,10 +61,10 @@ class LineIndexAppender:
         return log.agg(F.max("batch_id")).first()[0]
 
     def lines(self) -> DataFrame:
-        return self._read("lines")
+        return self._read("lines").where(F.col("doc_path").isNotNull())
 
     def postings(self) -> DataFrame:
-        return self._read("field_postings")
+        return self._read("field_postings").where(F.col("doc_path").isNotNull())
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Append one delivery; returns False when it was appended before."""
@@ -74,14 +74,20 @@ class LineIndexAppender:
         docs = _documents_by_batch(rows.where(F.col("batch_id") == batch_id)).drop("batch_id")
         stored = self._read("lines")
         if stored is not None:
-            known = stored.where(F.col("batch_id") < batch_id).select("doc_path").distinct()
+            known = stored.where((F.col("batch_id") < batch_id) & F.col("doc_path").isNotNull()).select("doc_path").distinct()
             docs = docs.join(known, "doc_path", "left_anti")
         docs = docs.checkpoint(eager=True)
         lines = line_store(docs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         postings = field_postings(line_store(docs)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         for name, df in (("lines", lines), ("field_postings", postings)):
+            # One all-null row marks the batch, so a retry replaces the batch's
+            # partition even when the batch stores nothing.
+            marker = self.spark.range(1).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "batch_id"],
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
             (
-                df.write.mode("overwrite")
+                df.unionByName(marker).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
                 .parquet(f"{self.store}/{name}")
