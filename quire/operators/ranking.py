@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.terms import tfidf_scores
+from quire.operators.terms import n_documents, term_counts, tfidf_scores
 
 RANKED_COLUMNS = ["term", "rank", "doc_path", "doc_name", "tf", "tfidf"]
 
@@ -20,8 +20,21 @@ def rank_scores(scores: DataFrame) -> DataFrame:
 
 
 def ranked_index(docs: DataFrame) -> DataFrame:
-    """term, rank, doc_path, doc_name, tf, tfidf: the index that searches read."""
-    return rank_scores(tfidf_scores(docs)).select(*RANKED_COLUMNS)
+    """term, rank, doc_path, doc_name, tf, tfidf: the index that searches read.
+
+    Ranking needs every term's documents in one partition anyway, so document
+    frequency is counted over the same partitioning as a window instead of an
+    aggregate joined back: one shuffle by term serves df, tfidf and rank, and
+    the corpus is tokenized once.
+    """
+    counts = term_counts(docs)
+    n = n_documents(docs)
+    with_df = counts.withColumn("df", F.count("*").over(Window.partitionBy("term")))
+    tf = F.col("n") / F.col("doc_len")
+    scores = with_df.select(
+        "term", "doc_path", "doc_name", tf.alias("tf"), (tf * F.log10(n / F.col("df"))).alias("tfidf")
+    )
+    return rank_scores(scores).select(*RANKED_COLUMNS)
 
 
 def store_ranked_index(ranked: DataFrame, path: str) -> None:

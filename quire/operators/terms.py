@@ -24,10 +24,12 @@ def doc_tokens(docs: DataFrame) -> DataFrame:
 def term_counts(docs: DataFrame) -> DataFrame:
     """term, doc_path, doc_name, n, doc_len: occurrences of each term per document."""
     toks = doc_tokens(docs)
+    # doc_name and doc_len depend on doc_path alone; grouping on them leaves a
+    # plain count, which runs as a hash aggregate instead of a sort.
     return (
         toks.select("doc_path", "doc_name", "doc_len", F.explode("tokens").alias("term"))
-        .groupBy("doc_path", "term")
-        .agg(F.count("*").alias("n"), F.first("doc_name").alias("doc_name"), F.first("doc_len").alias("doc_len"))
+        .groupBy("doc_path", "doc_name", "doc_len", "term")
+        .agg(F.count("*").alias("n"))
     )
 
 
