@@ -64,9 +64,18 @@ def letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(col(text), F.lit(ASCII_LETTERS), 0)
 
 
+UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
+
+
 def lower_letter_runs(text: Column | str) -> Column:
-    """ASCII letter runs, lower-cased; the tokens of the TF-IDF jobs."""
-    return F.transform(letter_runs(text), lambda t: F.lower(t))
+    """ASCII letter runs, lower-cased; the tokens of the TF-IDF jobs.
+
+    translate maps only A-Z to a-z and leaves every other character (İ, the
+    Kelvin sign, ...) in place, so the runs found afterwards are exactly the
+    runs of the original text, lower-cased, without a per-token lambda.
+    """
+    return F.regexp_extract_all(F.translate(col(text), UPPER_ASCII, LOWER_ASCII), F.lit("[a-z]+"), 0)
 
 
 def word_count_tokens(text: Column | str) -> Column:

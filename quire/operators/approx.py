@@ -15,7 +15,7 @@ def approx_distinct_terms(docs: DataFrame, rsd: float = 0.008) -> DataFrame:
     (2^15 registers, standard error about 0.6 percent) 2 percent is over
     three standard errors.
     """
-    runs = docs.select(F.explode(letter_runs("text")).alias("t"))
+    runs = docs.select(F.explode_outer(letter_runs("text")).alias("t")).where(F.col("t").isNotNull())
     return runs.agg(
         F.approx_count_distinct("t", rsd).cast("double").alias("est_terms_cased"),
         F.approx_count_distinct(F.lower("t"), rsd).cast("double").alias("est_terms_lower"),

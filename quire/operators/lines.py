@@ -15,8 +15,8 @@ def number_lines(docs: DataFrame) -> DataFrame:
     the task that holds it, so no shuffle is needed.
     """
     return docs.select(
-        "doc_path", F.posexplode(split_lines("text")).alias("pos", "line")
-    ).select("doc_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        "doc_path", F.posexplode_outer(split_lines("text")).alias("pos", "line")
+    ).where(F.col("pos").isNotNull()).select("doc_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def grep_lines(docs: DataFrame, pattern: str = "e-?mail") -> DataFrame:

@@ -1,7 +1,9 @@
 """Term counts, document lengths, document frequency, IDF and TF-IDF.
 
 Terms are lower-cased ASCII letter runs. Every document is tokenized once, in
-the task that holds it: document length is the size of its token array, so no
+the task that holds it (explode_outer plus a null filter keeps the optimizer
+from inferring a size filter on the token array and pushing a second
+tokenization down into the scan): document length is the size of its token array, so no
 window over documents is needed, and per-document term counts are combined
 map-side before the only shuffle, on (doc_path, term).
 """
@@ -27,7 +29,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     # doc_name and doc_len depend on doc_path alone; grouping on them leaves a
     # plain count, which runs as a hash aggregate instead of a sort.
     return (
-        toks.select("doc_path", "doc_name", "doc_len", F.explode("tokens").alias("term"))
+        toks.select("doc_path", "doc_name", "doc_len", F.explode_outer("tokens").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("doc_path", "doc_name", "doc_len", "term")
         .agg(F.count("*").alias("n"))
     )

@@ -70,16 +70,30 @@ def quarantined_paths(corpus_files: DataFrame) -> DataFrame:
     )
 
 
-def from_documents_table(documents: DataFrame, prefix: str = "/documents/") -> DataFrame:
+def spread(docs: DataFrame, partitions: int) -> DataFrame:
+    """Hash-partition a document table by doc_path into `partitions` tasks.
+
+    For document tables stored in few large files (one row group per file is
+    one scan task), so that tokenizing runs in parallel. Per-document
+    aggregates (term counts per doc_path) then reuse this partitioning
+    without another shuffle. Tables already spread over many files or coming
+    out of current_documents (which shuffles by doc_path) do not need it.
+    """
+    return docs.repartition(partitions, "doc_path")
+
+
+def from_documents_table(documents: DataFrame, prefix: str = "/documents/", partitions: int | None = None) -> DataFrame:
     """Adapt a keyed document table (doc_id, text) to the current-document shape.
 
-    doc_name is '<doc_id>.txt' and doc_path is prefix + doc_name.
+    doc_name is '<doc_id>.txt' and doc_path is prefix + doc_name. With
+    `partitions`, the result is spread by doc_path (see spread).
     """
     name = F.concat(F.col("doc_id").cast("string"), F.lit(".txt"))
-    return documents.select(
+    docs = documents.select(
         F.concat(F.lit(prefix), name).alias("doc_path"),
         name.alias("doc_name"),
         strip_bom("text").alias("text"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.lit(None).cast("timestamp").alias("modified_at"),
     ).where(F.col("text").isNotNull() & (F.col("text") != ""))
+    return spread(docs, partitions) if partitions else docs
