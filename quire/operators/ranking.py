@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.terms import n_documents, term_counts, tfidf_scores
+from quire.session import materialize
 
 RANKED_COLUMNS = ["term", "rank", "doc_path", "doc_name", "tf", "tfidf"]
 
+# A term is hot when it has more rows than this floor and than 1/HOT_SHARE of
+# all rows; at most HOT_SHARE terms can be hot, which bounds the broadcast
+# tables below.
+HOT_FLOOR = 100_000
+HOT_SHARE = 10_000
+HOT_BUCKETS = 64
+
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Add rank within each term: tfidf desc, then tf desc, then doc_path.
@@ -19,14 +27,51 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
-def ranked_index(docs: DataFrame) -> DataFrame:
+def rank_scores_split(scores: DataFrame, floor: int = HOT_FLOOR, buckets: int = HOT_BUCKETS) -> DataFrame:
+    """rank_scores for corpora where one term may hold a large share of all rows.
+
+    A hot term's rows are cut into `buckets` ranges of tfidf at approximate
+    quantiles, so equal scores share a range and the ranges keep the rank
+    order. Each (term, range) is ranked by its own task, and a range's rank
+    offset is the number of rows in the ranges above it, read from a table of
+    at most HOT_SHARE * buckets rows. Other terms form one range each, as in
+    rank_scores.
+    """
+    total = scores.select(F.count("*")).scalar()
+    dfreq = scores.groupBy("term").agg(F.count("*").alias("df"))
+    hot = dfreq.where(F.col("df") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select("term")
+    probs = [k / buckets for k in range(1, buckets)]
+    bounds = (
+        scores.join(F.broadcast(hot), "term", "left_semi")
+        .groupBy("term")
+        .agg(F.percentile_approx("tfidf", probs, 10_000).alias("q"))
+    )
+    keyed = scores.join(F.broadcast(bounds), "term", "left").withColumn(
+        "b", F.coalesce(F.size(F.filter("q", lambda x: x < F.col("tfidf"))), F.lit(0))
+    ).drop("q")
+    w = Window.partitionBy("term", "b").orderBy(F.desc("tfidf"), F.desc("tf"), F.asc("doc_path"))
+    local = keyed.withColumn("r", F.row_number().over(w))
+    sizes = keyed.join(F.broadcast(hot), "term", "left_semi").groupBy("term", "b").agg(F.count("*").alias("c"))
+    above = Window.partitionBy("term").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("term", "b", F.coalesce(F.sum("c").over(above), F.lit(0)).alias("off"))
+    ranked = local.join(F.broadcast(offsets), ["term", "b"], "left")
+    return ranked.withColumn("rank", (F.col("r") + F.coalesce("off", F.lit(0))).cast("bigint")).drop("b", "r", "off")
+
+
+def ranked_index(docs: DataFrame, hot_floor: int = HOT_FLOOR) -> DataFrame:
     """term, rank, doc_path, doc_name, tf, tfidf: the index that searches read.
 
-    Ranking needs every term's documents in one partition anyway, so document
-    frequency is counted over the same partitioning as a window instead of an
-    aggregate joined back: one shuffle by term serves df, tfidf and rank, and
-    the corpus is tokenized once.
+    A term's document frequency cannot exceed the number of documents. When
+    that is at most hot_floor, no term can be hot, every term's documents fit
+    one task, and document frequency is counted over the same partitioning as
+    the rank window instead of an aggregate joined back: one shuffle by term
+    serves df, tfidf and rank, and the corpus is tokenized once. Larger
+    corpora have their scores materialised once and ranked with
+    rank_scores_split, which spreads a hot term over many tasks.
     """
+    if docs.count() > hot_floor:
+        scores = materialize(tfidf_scores(docs))
+        return rank_scores_split(scores, floor=hot_floor).select(*RANKED_COLUMNS)
     counts = term_counts(docs)
     n = n_documents(docs)
     with_df = counts.withColumn("df", F.count("*").over(Window.partitionBy("term")))
