@@ -10,9 +10,9 @@ from quire.session import materialize
 
 RANKED_COLUMNS = ["term", "rank", "doc_path", "doc_name", "tf", "tfidf"]
 
-# A term is hot when it has more rows than this floor and than 1/HOT_SHARE of
-# all rows; at most HOT_SHARE terms can be hot, which bounds the broadcast
-# tables below.
+# A group (a term's documents, a file's term) is hot when it has more rows
+# than HOT_FLOOR and than 1/HOT_SHARE of all rows; at most HOT_SHARE groups can
+# be hot, which bounds the tables that split_row_number broadcasts.
 HOT_FLOOR = 100_000
 HOT_SHARE = 10_000
 HOT_BUCKETS = 64
@@ -27,35 +27,55 @@ def rank_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
-def rank_scores_split(scores: DataFrame, floor: int = HOT_FLOOR, buckets: int = HOT_BUCKETS) -> DataFrame:
-    """rank_scores for corpora where one term may hold a large share of all rows.
-
-    A hot term's rows are cut into `buckets` ranges of tfidf at approximate
-    quantiles, so equal scores share a range and the ranges keep the rank
-    order. Each (term, range) is ranked by its own task, and a range's rank
-    offset is the number of rows in the ranges above it, read from a table of
-    at most HOT_SHARE * buckets rows. Other terms form one range each, as in
-    rank_scores.
+def split_row_number(
+    df: DataFrame,
+    keys: list[str],
+    primary: str,
+    descending: bool,
+    rest: list,
+    floor: int = HOT_FLOOR,
+    buckets: int = HOT_BUCKETS,
+    out: str = "rank",
+) -> DataFrame:
+    """row_number() within `keys`, ordered by `primary` then `rest`, with hot groups split.
+
+    A group is hot when it has more rows than `floor` and than 1/HOT_SHARE of
+    all rows, so at most HOT_SHARE groups are hot and the tables broadcast
+    below stay small. A hot group's rows are cut into `buckets` ranges of the
+    numeric `primary` column at approximate quantiles: equal values share a
+    range and ranges keep the order, so each (group, range) is numbered by its
+    own task and offset by the sizes of the ranges before it. Other groups are
+    one range each, as with a plain window.
     """
-    total = scores.select(F.count("*")).scalar()
-    dfreq = scores.groupBy("term").agg(F.count("*").alias("df"))
-    hot = dfreq.where(F.col("df") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select("term")
+    total = df.select(F.count("*")).scalar()
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    hot = sizes.where(F.col("_n") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select(*keys)
     probs = [k / buckets for k in range(1, buckets)]
     bounds = (
-        scores.join(F.broadcast(hot), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.percentile_approx("tfidf", probs, 10_000).alias("q"))
+        df.join(F.broadcast(hot), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(primary, probs, 10_000).alias("_q"))
+    )
+    keyed = df.join(F.broadcast(bounds), keys, "left").withColumn(
+        "_b", F.coalesce(F.size(F.filter("_q", lambda x: x < F.col(primary))), F.lit(0))
+    ).drop("_q")
+    first = F.desc(primary) if descending else F.asc(primary)
+    w = Window.partitionBy(*keys, "_b").orderBy(first, *rest)
+    local = keyed.withColumn("_r", F.row_number().over(w))
+    counts = keyed.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys, "_b").agg(F.count("*").alias("_c"))
+    before = Window.partitionBy(*keys).orderBy(F.desc("_b") if descending else F.asc("_b"))
+    offsets = counts.select(
+        *keys, "_b", F.coalesce(F.sum("_c").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o")
+    )
+    ranked = local.join(F.broadcast(offsets), [*keys, "_b"], "left")
+    return ranked.withColumn(out, (F.col("_r") + F.coalesce("_o", F.lit(0))).cast("bigint")).drop("_b", "_r", "_o")
+
+
+def rank_scores_split(scores: DataFrame, floor: int = HOT_FLOOR, buckets: int = HOT_BUCKETS) -> DataFrame:
+    """rank_scores for corpora where one term may hold a large share of all rows."""
+    return split_row_number(
+        scores, ["term"], "tfidf", True, [F.desc("tf"), F.asc("doc_path")], floor=floor, buckets=buckets
     )
-    keyed = scores.join(F.broadcast(bounds), "term", "left").withColumn(
-        "b", F.coalesce(F.size(F.filter("q", lambda x: x < F.col("tfidf"))), F.lit(0))
-    ).drop("q")
-    w = Window.partitionBy("term", "b").orderBy(F.desc("tfidf"), F.desc("tf"), F.asc("doc_path"))
-    local = keyed.withColumn("r", F.row_number().over(w))
-    sizes = keyed.join(F.broadcast(hot), "term", "left_semi").groupBy("term", "b").agg(F.count("*").alias("c"))
-    above = Window.partitionBy("term").orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("term", "b", F.coalesce(F.sum("c").over(above), F.lit(0)).alias("off"))
-    ranked = local.join(F.broadcast(offsets), ["term", "b"], "left")
-    return ranked.withColumn("rank", (F.col("r") + F.coalesce("off", F.lit(0))).cast("bigint")).drop("b", "r", "off")
 
 
 def ranked_index(docs: DataFrame, hot_floor: int = HOT_FLOOR) -> DataFrame:

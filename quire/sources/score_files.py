@@ -2,15 +2,18 @@
 
 Both arrive as one row per text line; parsing keeps the file and line number
 so a bad line can be traced, and rank comes from the score (score files) or
-from line order (ranked files, which are written in rank order).
+from line order (ranked files, which are written in rank order). Ranks are
+numbered with split_row_number, so one term filling most of a file is still
+numbered by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import finite_decimal
+from quire.operators.ranking import split_row_number
 
 LINE_COLUMNS = ["file_name", "line_no", "raw_line"]
 PARSED_COLUMNS = ["file_name", "line_no", "term", "doc_name", "score", "rank"]
@@ -42,8 +45,8 @@ def parse_score_lines(score_lines: DataFrame) -> DataFrame:
     valid = f.where((F.size("f") == 3) & score.isNotNull()).select(
         "file_name", "line_no", F.get("f", 0).alias("term"), F.get("f", 1).alias("doc_name"), score.alias("score")
     )
-    w = Window.partitionBy("file_name", "term").orderBy(F.desc("score"), "doc_name", "line_no")
-    return valid.withColumn("rank", F.row_number().over(w).cast("bigint")).select(*PARSED_COLUMNS)
+    ranked = split_row_number(valid, ["file_name", "term"], "score", True, [F.asc("doc_name"), F.asc("line_no")])
+    return ranked.select(*PARSED_COLUMNS)
 
 
 def invalid_score_lines(score_lines: DataFrame) -> DataFrame:
@@ -71,8 +74,8 @@ def parse_ranked_lines(ranked_lines: DataFrame) -> DataFrame:
         F.get("f", 1).alias("doc_name"),
         finite_decimal(F.get("f", 2)).alias("score"),
     )
-    w = Window.partitionBy("file_name", "term").orderBy("line_no")
-    return valid.withColumn("rank", F.row_number().over(w).cast("bigint")).select(*PARSED_COLUMNS)
+    ranked = split_row_number(valid, ["file_name", "term"], "line_no", False, [])
+    return ranked.select(*PARSED_COLUMNS)
 
 
 def invalid_ranked_lines(ranked_lines: DataFrame) -> DataFrame:

@@ -81,3 +81,19 @@ def test_ranked_index_split_path_equals_window_path(spark):
     plain = sorted(tuple(r) for r in ranking.ranked_index(docs).collect())
     split = sorted(tuple(r) for r in ranking.ranked_index(docs, hot_floor=1).collect())
     assert plain == split
+
+
+def test_split_row_number_ascending_with_ties(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(4)
+    rows = [("f", "t" if i % 4 else "u", rnd.randrange(50), f"d{rnd.randrange(9)}", i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "file_name string, term string, score long, doc_name string, line_no long")
+    w = Window.partitionBy("file_name", "term").orderBy(F.asc("score"), "doc_name", "line_no")
+    plain = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).select("line_no", "rank").collect())
+    split = ranking.split_row_number(df, ["file_name", "term"], "score", False, [F.asc("doc_name"), F.asc("line_no")],
+                                     floor=5, buckets=6)
+    assert sorted(tuple(r) for r in split.select("line_no", "rank").collect()) == plain
