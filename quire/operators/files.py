@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import BOM, split_lines, strip_bom
+from quire.operators.ranking import running_max_before
 
 
 def file_version_history(corpus_files: DataFrame) -> DataFrame:
@@ -13,7 +14,8 @@ def file_version_history(corpus_files: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per distinct delivery (map-side), then to one
     per version with its earliest and latest arrival, so a path redelivered a
-    million times costs a handful of rows by the time the per-path window runs.
+    million times costs a handful of rows by the time the per-path running
+    maximum runs; a path with very many versions is split across tasks.
     stale_arrival: some version arrived after a newer version's first arrival.
     """
     cols = corpus_files.columns
@@ -24,10 +26,8 @@ def file_version_history(corpus_files: DataFrame) -> DataFrame:
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
-    older = Window.partitionBy("doc_path").orderBy(F.unix_micros("modified_at")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    flagged = per_version.withColumn("older_last_arrival", F.max("last_arrival").over(older))
+    keyed = per_version.withColumn("_o", F.unix_micros("modified_at"))
+    flagged = running_max_before(keyed, ["doc_path"], "_o", "last_arrival", "older_last_arrival")
     return flagged.groupBy("doc_path").agg(
         F.sum("rows").cast("bigint").alias("n_rows"),
         F.count("*").alias("n_versions"),
@@ -45,11 +45,8 @@ def late_file_versions(corpus_files: DataFrame) -> DataFrame:
     before the late row.
     """
     keys = ["doc_path", "modified_at", "arrived_at", "batch_id"]
-    rows = corpus_files.select(*keys).distinct()
-    earlier = Window.partitionBy("doc_path").orderBy(F.unix_micros("arrived_at")).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    newest_before = rows.withColumn("newer_modified_at", F.max("modified_at").over(earlier))
+    rows = corpus_files.select(*keys).distinct().withColumn("_o", F.unix_micros("arrived_at"))
+    newest_before = running_max_before(rows, ["doc_path"], "_o", "modified_at", "newer_modified_at")
     return newest_before.where(F.col("newer_modified_at") > F.col("modified_at")).select(*keys, "newer_modified_at")
 
 

@@ -71,6 +71,45 @@ def split_row_number(
     return ranked.withColumn(out, (F.col("_r") + F.coalesce("_o", F.lit(0))).cast("bigint")).drop("_b", "_r", "_o")
 
 
+def running_max_before(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    value: str,
+    out: str,
+    floor: int = HOT_FLOOR,
+    buckets: int = HOT_BUCKETS,
+) -> DataFrame:
+    """Add `out` = max(value) over rows of the same keys with a strictly smaller `order`.
+
+    `order` is numeric. Hot groups (as in split_row_number) are cut into
+    ranges of `order` at approximate quantiles; equal orders share a range, so
+    the rows strictly before a row are those of earlier ranges plus those
+    strictly before it in its own range. Each (group, range) is scanned by
+    its own task; the maxima of earlier ranges come from a small broadcast
+    table.
+    """
+    total = df.select(F.count("*")).scalar()
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    hot = sizes.where(F.col("_n") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select(*keys)
+    probs = [k / buckets for k in range(1, buckets)]
+    bounds = (
+        df.join(F.broadcast(hot), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(order, probs, 10_000).alias("_q"))
+    )
+    keyed = df.join(F.broadcast(bounds), keys, "left").withColumn(
+        "_b", F.coalesce(F.size(F.filter("_q", lambda x: x < F.col(order))), F.lit(0))
+    ).drop("_q")
+    within = Window.partitionBy(*keys, "_b").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("_m", F.max(value).over(within))
+    range_max = keyed.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys, "_b").agg(F.max(value).alias("_x"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = range_max.select(*keys, "_b", F.max("_x").over(earlier).alias("_p"))
+    joined = local.join(F.broadcast(prefix), [*keys, "_b"], "left")
+    return joined.withColumn(out, F.greatest("_m", "_p")).drop("_b", "_m", "_p")
+
+
 def rank_scores_split(scores: DataFrame, floor: int = HOT_FLOOR, buckets: int = HOT_BUCKETS) -> DataFrame:
     """rank_scores for corpora where one term may hold a large share of all rows."""
     return split_row_number(

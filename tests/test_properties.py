@@ -97,3 +97,18 @@ def test_split_row_number_ascending_with_ties(spark):
     split = ranking.split_row_number(df, ["file_name", "term"], "score", False, [F.asc("doc_name"), F.asc("line_no")],
                                      floor=5, buckets=6)
     assert sorted(tuple(r) for r in split.select("line_no", "rank").collect()) == plain
+
+
+def test_running_max_before_split_equals_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(2)
+    rows = [("p" if i % 5 else f"q{i % 3}", rnd.randrange(40), rnd.randrange(1000)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    w = Window.partitionBy("k").orderBy("o").rangeBetween(Window.unboundedPreceding, -1)
+    plain = sorted(tuple(r) for r in df.withColumn("m", F.max("v").over(w)).collect())
+    split = ranking.running_max_before(df, ["k"], "o", "v", "m", floor=5, buckets=7)
+    assert sorted(tuple(r) for r in split.select("k", "o", "v", "m").collect()) == plain
