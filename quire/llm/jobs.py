@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import packing, pair_index
+from quire.llm import id_files, packing, pair_index
+from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
 
@@ -30,3 +32,15 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path for a new table in the folder that all executors share."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, as read back from the token-id files."""
+    path = scratch_path(spark, "token-files")
+    id_files.write_token_files(load(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
+    return id_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
