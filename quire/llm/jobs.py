@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import id_files, packing, pair_index
+from quire.llm import credentials, fingerprints, id_files, packing, pair_index, radix_tries
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -44,3 +44,26 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     id_files.write_token_files(load(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return id_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document of its near-duplicate group."""
+    groups = fingerprints.simhash_groups(load(spark, tables_dir, "documents"), shingle_words=3, most=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays for every document, by equality of whole texts up to white space."""
+    return radix_tries.exact_copies(load(spark, tables_dir, "documents"), scratch_path(spark, "exact-copies"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = credentials.find_secrets(load(spark, tables_dir, "documents"))
+    base = [r.kind for r in credentials.BASE_RULES]
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(places(of(*base)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )

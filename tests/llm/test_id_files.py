@@ -18,7 +18,7 @@ def test_compressed_ids_expand_to_themselves(ids):
     assert expand(*shard).tolist() == ids.tolist()
     for start, stop in ((0, 1), (3, 17), (len(ids) // 2, len(ids))):
         assert expand(*shard, start, min(stop, len(ids))).tolist() == ids[start:stop].tolist()
-    if len(ids) >= 1000:
+    if len(ids) >= 1000 and len(set(ids.tolist())) < 4:  # repetitive ids shrink
         assert len(shard[3]) < len(ids) / 2
 
 
