@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import credentials, fingerprints, id_files, packing, pair_index, radix_tries
+from quire.llm import credentials, fingerprints, id_files, licenses, packing, pair_index, radix_tries
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -67,3 +67,15 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
         F.sha2(places(of(*base)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
     )
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence names and labels of every document, and how sure they are."""
+    found = licenses.scan_licenses(load(spark, tables_dir, "documents"))
+    starts = F.col("names.start")
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*map(F.col, columns)))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("names.label").alias("base_labels"), labels("names.label", "spans.label").alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"),
+    )
