@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import credentials, fingerprints, id_files, licenses, packing, pair_index, radix_tries
+from quire.llm import credentials, fingerprints, id_files, language, licenses, packing, pair_index, radix_tries
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -79,3 +79,15 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels("names.label").alias("base_labels"), labels("names.label", "spans.label").alias("labels"),
         F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.covered"), F.lit(0.0))).alias("score"),
     )
+
+
+def held_out(doc_id: str) -> Column:
+    """True for the third of all documents that a classifier never learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from labelled documents that are not held out."""
+    docs = load(spark, tables_dir, "documents")
+    filters = language.fit(docs.where(~held_out("doc_id")))
+    return language.predict(docs, filters).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
