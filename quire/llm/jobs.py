@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import credentials, fingerprints, id_files, language, licenses, packing, pair_index, radix_tries
+from quire.llm import credentials, fingerprints, hamming_tables, id_files, language, licenses, packing, pair_index, radix_tries
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -91,3 +91,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     filters = language.fit(docs.where(~held_out("doc_id")))
     return language.predict(docs, filters).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near copies and smallest near copy of every embedding with the same label."""
+    return hamming_tables.embedding_links(load(spark, tables_dir, "embeddings"), least=0.93)
