@@ -118,6 +118,28 @@ def hits(filters: Filters, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(bits, first[:-1], axis=0, dtype=np.int64) if len(first) > 1 else np.zeros((0, len(filters.languages)), np.int64)
 
 
+def judge(filters: Filters, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the language, score) of each text; the number after the last language stands for none."""
+    n, none = len(offsets) - 1, len(filters.languages)
+    score = np.zeros((n, none + 1))
+    values, codes, first = word_codes(text, offsets)
+    if len(codes) and none:
+        hashes, grams = hashed_grams(values)
+        table = np.concatenate([hits(filters, hashes, grams), np.diff(grams)[:, None]], 1)
+        full = np.flatnonzero(np.diff(first))
+        for k in range(none + 1):
+            score[full, k] = np.add.reduceat(table[codes, k], first[full])
+        score[:, :-1] = (score[:, :-1] / np.maximum(score[:, -1:], 1) - filters.chance) / (1 - filters.chance)
+    score[:, -1] = -1
+    best = score.argmax(1)
+    # Bytes beyond ASCII need not be letters: look again at texts without an ASCII one.
+    letters = np.concatenate([[0], np.cumsum(WORD[lower_ascii(text)] & (text < 128))])
+    for d in np.flatnonzero(np.diff(letters[offsets]) == 0):
+        if not any(map(str.isalpha, text[offsets[d] : offsets[d + 1]].tobytes().decode())):
+            best[d] = none
+    return best, np.clip(score[np.arange(n), best], 0, 1)
+
+
 def predict(docs: DataFrame, filters: Filters) -> DataFrame:
     """doc_id, lang_pred and score (0 to 1) of every row of `docs`, from its text alone.
 
@@ -128,25 +150,19 @@ def predict(docs: DataFrame, filters: Filters) -> DataFrame:
     """
 
     def run(batches):
-        languages = np.array([*filters.languages, "und"], object)
+        names = np.array([*filters.languages, "und"], object)
         for rows, text, offsets in text_slices(batches):
-            values, codes, first = word_codes(text, offsets)
-            score = np.zeros((len(rows), len(languages)))
-            if len(codes) and filters.languages:
-                hashes, grams = hashed_grams(values)
-                table = np.concatenate([hits(filters, hashes, grams), np.diff(grams)[:, None]], 1)
-                full = np.flatnonzero(np.diff(first))
-                for k in range(table.shape[1]):
-                    score[full, k] = np.add.reduceat(table[codes, k], first[full])
-                score[:, :-1] = (score[:, :-1] / np.maximum(score[:, -1:], 1) - filters.chance) / (1 - filters.chance)
-            score[:, -1] = -1
-            best = score.argmax(1)
-            # Bytes beyond ASCII need not be letters: look again at texts without an ASCII one.
-            letters = np.concatenate([[0], np.cumsum(WORD[lower_ascii(text)] & (text < 128))])
-            for d in np.flatnonzero(np.diff(letters[offsets]) == 0):
-                if not any(map(str.isalpha, rows.column(1)[int(d)].as_py() or "")):
-                    best[d] = len(languages) - 1
-            found = np.clip(score[np.arange(len(rows)), best], 0, 1)
-            yield column_batch(doc_id=rows.column(0), lang_pred=pa.array(languages[best].tolist(), pa.string()), score=found)
+            best, score = judge(filters, text, offsets)
+            yield column_batch(doc_id=rows.column(0), lang_pred=pa.array(names[best].tolist(), pa.string()), score=score)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, filters: Filters) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose string column text is in some language."""
+
+    def run(batches):
+        for rows, text, offsets in text_slices(batches):
+            yield rows.filter(pa.array(judge(filters, text, offsets)[0] < len(filters.languages)))
+
+    return docs.mapInArrow(run, docs.schema)
