@@ -28,14 +28,14 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, ends - ends[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """(rows, bytes, offsets) in pieces of about SLICE_BYTES of text, never cutting a document."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, bytes, offsets) in pieces of about `most` bytes of text, never cutting a document."""
     for batch in batches:
         i = batch.schema.get_field_index(column)
         text, offsets = flat(batch.column(i))
         lo = 0
         while lo < len(batch):
-            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, "right")) - 1)
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + most, "right")) - 1)
             yield batch.slice(lo, hi - lo), text[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
             lo = hi
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import credentials, fingerprints, hamming_tables, id_files, language, licenses, packing, pair_index, radix_tries
+from quire.llm import credentials, fingerprints, hamming_tables, id_files, language, licenses, packing, pair_index, radix_tries, repeats
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -96,3 +96,12 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of near copies and smallest near copy of every embedding with the same label."""
     return hamming_tables.embedding_links(load(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What of every document smaller ones hold too, in strings of 50 bytes, and a digest of the rest."""
+    found = repeats.remove_repeats(load(spark, tables_dir, "documents"), length=50)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
