@@ -9,6 +9,9 @@ are merged, and the scan of a merged array finds windows that stand in several
 documents. What smaller documents hold entirely leaves the index, so a passage
 with many copies is held once. Segments that repeat within one piece of input
 are settled before anything is shuffled.
+
+Most text is unique, so a first pass deals out only the grams' hashes. Segments
+are cut for the grams that some other document has too.
 """
 
 from __future__ import annotations
@@ -173,6 +176,87 @@ class Levels:
         return Segments(*(x[stay] for x in all_[:4]), text)
 
 
+def buckets_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each gram hash."""
+    return ((grams * MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def planes(values: np.ndarray, width: int) -> bytes:
+    """The low `width` bytes of 64-bit numbers, all first bytes first; high bytes that agree compress well."""
+    return np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def from_planes(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(data, np.uint8).reshape(width, -1).T
+    return out.view("<i8")[:, 0]
+
+
+def in_several(grams: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which (gram, document) pairs have a gram that another document has too."""
+    _, at = np.unique(grams, return_inverse=True)
+    least, most = np.full(at.max(initial=-1) + 1, NO_ID), np.full(at.max(initial=-1) + 1, -NO_ID)
+    np.minimum.at(least, at, docs)
+    np.maximum.at(most, at, docs)
+    return (least < most)[at]
+
+
+def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """doc_id and grams: a hash of every segment's gram that stands in another document too."""
+
+    def deal(batches):
+        import zstandard
+
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
+            starts, _, _, grams = cut_segments(text, offsets, length)
+            doc = rows.column(0).to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
+            known = in_several(grams, doc)
+            settled = planes(doc[known], 8) + planes(grams[known].view(np.int64), 5)
+            # One document stands for all that share a gram here.
+            _, first = np.unique(grams, return_index=True)
+            first = np.sort(first)
+            bucket = buckets_of(grams[first], buckets)
+            order = np.argsort(bucket, kind="stable")
+            parts = [o for o in np.split(first[order], np.flatnonzero(np.diff(bucket[order])) + 1) if len(o)]
+            pairs = [pack(planes(doc[o], 8) + planes(grams[o].view(np.int64), 5)) for o in parts]
+            yield column_batch(
+                bucket=np.append(np.unique(bucket), len(text) % buckets), settled=[False] * len(pairs) + [True], pairs=pa.array([*pairs, pack(settled)], pa.binary())
+            )
+
+    def meet(batches):
+        import zstandard
+
+        unpack = zstandard.ZstdDecompressor().decompress
+        bucket, waiting = None, []
+
+        def pairs(data):
+            data = unpack(data)
+            at = len(data) // 13 * 8
+            return np.stack([from_planes(data[:at], 8), from_planes(data[at:], 5)], 1)
+
+        def rows(found):
+            return column_batch(doc_id=found[:, 0], gram=found[:, 1].astype(np.int32))
+
+        def met():
+            found = np.concatenate([np.zeros((0, 2), np.int64), *waiting])
+            return rows(found[in_several(found[:, 1], found[:, 0])])
+
+        for batch in batches:
+            for own, settled, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if settled:
+                    yield rows(pairs(data))
+                    continue
+                if own != bucket:
+                    yield met()
+                    bucket, waiting = own, []
+                waiting.append(pairs(data))
+        yield met()
+
+    dealt = docs.mapInArrow(deal, "bucket long, settled boolean, pairs binary").repartition("bucket").sortWithinPartitions("bucket")
+    return dealt.mapInArrow(meet, "doc_id long, gram int").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """doc_id, start, end of the bytes of `docs` covered by `length` bytes that also start in a smaller doc_id."""
     buckets = BUCKETS * max(docs.rdd.getNumPartitions(), 1)
@@ -182,8 +266,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
         pack = zstandard.ZstdCompressor(level=1).compress
         for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
-            ids = rows.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False)
+            ids = rows.column(0).to_numpy()
             starts, windows, anchor, gram = cut_segments(text, offsets, length)
+            shared = np.unique(rows.column(2).flatten().to_numpy())
+            some = np.isin(gram.astype(np.uint32).view(np.int32), shared)
+            starts, windows, anchor, gram = starts[some], windows[some], anchor[some], gram[some]
             owner = np.searchsorted(offsets, starts, "right") - 1
             doc, data = ids[owner], text.tobytes()
             pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + windows + length - 1).tolist())]
@@ -193,7 +280,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             known = doc > least[coded]
             place = starts - offsets[owner]
             spans = joined(place[known], (place + windows + length - 1)[known], doc[known])
-            bucket = ((gram * MIX >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = buckets_of(gram, buckets)
             order = np.flatnonzero(~known)
             order = order[np.argsort(bucket[order], kind="stable")]
             firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -237,7 +324,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         index()
         yield rows(levels.spans())
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "bucket long, segments binary, spans binary")
+    marked = docs.join(shared_grams(docs, length, buckets), "doc_id", "left")
+    pieces = marked.mapInArrow(cut, "bucket long, segments binary, spans binary")
     return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "doc_id long, start long, end long")
 
 
@@ -250,8 +338,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     count as empty; a null doc_id is larger than any other. Rows that repeat a
     doc_id are taken for the same document and must repeat its text.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string"))
+    spans = repeated_spans(rows, length).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches):
         for rows, text, offsets in text_slices(batches):
