@@ -211,7 +211,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int, most: int, seed: int = 4
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words, seed).checkpoint()
     codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    groups = connected_components(fingerprint_links(codes, most)).withColumnRenamed("node", "fingerprint")
+    groups = connected_components(fingerprint_links(codes, most).checkpoint()).withColumnRenamed("node", "fingerprint")
     classes = codes.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = classes.join(smallest, "component").select("fingerprint", "component_id")
