@@ -110,20 +110,40 @@ def joined(starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 
 def equal_windows(text: np.ndarray, at: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(order, group): the windows that equal another, in suffix order within equal keys, and their groups' starts.
+    """(order, firsts): the windows that equal another, group by group, and where the groups start.
 
-    Sorts by eight bytes at a time and drops what stands alone after each step.
+    Windows with equal keys are sorted as suffixes, by as many bytes at a time
+    as fit beside the group number. What stands alone is dropped after each
+    step, and a group that agrees to the end needs no more sorting.
     """
     word = words_at(text, ">")
-    own, group = np.arange(len(at)), keys
-    for skip in (*range(0, length - 8, 8), length - 8):
-        key = word[at[own] + skip].astype(np.uint64)
-        order = np.lexsort((key, group))
-        own, group, key = own[order], group[order], key[order]
-        new = np.concatenate([[True], (group[1:] != group[:-1]) | (key[1:] != key[:-1])]) if len(own) else np.zeros(0, bool)
-        alone = new & np.append(new[1:], True)
-        own, group = own[~alone], np.cumsum(new)[~alone]
-    return own, np.flatnonzero(np.diff(group, prepend=-1))
+    own, group, skip = np.arange(len(at)), keys.astype(np.uint64), 0
+    done, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while len(own) and skip < length:
+        step = (64 - int(group.max()).bit_length()) // 8
+        over = max(skip - (length - 8), 0)  # read no byte after the window
+        part = word[at[own] + skip - over].astype(np.uint64) << np.uint64(8 * over)
+        key = group << np.uint64(8 * step) | part >> np.uint64(64 - 8 * step)
+        order = np.argsort(key)
+        own, key = own[order], key[order]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        several = ~(new & np.append(new[1:], True))
+        own, firsts = own[several], np.flatnonzero(new[several])
+        skip += step
+        if not len(own):
+            break
+        sizes = np.diff(np.append(firsts, len(own)))
+        place, model = at[own], np.repeat(at[own[firsts]], sizes)
+        same = np.ones(len(own), bool)
+        for k in (*range(0, length - 8, 8), length - 8):
+            same &= word[place + k] == word[model + k]
+        uniform = np.logical_and.reduceat(same, firsts)
+        ended = np.repeat(uniform, sizes)
+        done.append(own[ended])
+        counts.append(sizes[uniform])
+        own, group = own[~ended], np.repeat(np.arange(len(sizes)), sizes)[~ended].astype(np.uint64)
+    sizes = np.concatenate(counts)
+    return np.concatenate(done), np.cumsum(sizes) - sizes
 
 
 class Levels:
