@@ -131,7 +131,7 @@ def query_rejection(query: Column | str) -> Column:
 
 
 # A finite decimal number as exported by score writers: 0.25, -0.0, 1.0E-4, 3.500e-05.
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 def finite_decimal(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ DOC_COLUMNS = ["doc_path", "doc_name", "text", "n_bytes", "modified_at"]
 # Order in which a version beats another version of the same path.
 VERSION_ORDER = ["modified_at", "arrived_at", "batch_id"]
 # A top-level corpus file: /corpus/<collection>/<folder>/<name>.
-TOP_LEVEL_PATH = r"^/[^/]+/[^/]+/[^/]+/[^/]+$"
+TOP_LEVEL_PATH = r"^/corpus/[^/]+/[^/]+/[^/]+\z"
 
 
 def version_key() -> Column:
