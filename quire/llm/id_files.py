@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.buffers import binary_array, column_batch, text_slices
+from quire.llm.buffers import binary_array, column_batch, ranges, text_slices
 from quire.llm.packing import with_end
 from quire.llm.tokens import library_encoder
 
 RARE = 16384  # a pair found less often than once in so many ids of a shard gets no rule
 SHARE = 32  # one pass replaces every pair found at least 1/SHARE as often as the commonest
 SLOTS = 1 << 16
+SHARD_BYTES = 4 << 20  # text in a shard, about
 
 SHARD_SCHEMA = (
     "part int, shard int, start long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
@@ -44,7 +45,9 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
     first = int(seq.max()) + 1 if len(seq) else 1
     rules, expands, n_rules = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)], 0
     while len(seq) > 1:
-        keys = np.sort(seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:])
+        # Half the bytes to sort while two symbols fit in one word.
+        word, half = (np.uint32, 16) if first + n_rules <= 1 << 16 else (np.uint64, 32)
+        keys = np.sort(seq[:-1].astype(word) << word(half) | seq[1:].astype(word))
         at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.diff(np.append(at, len(keys)))
         most = int(counts.max())
@@ -52,24 +55,28 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
             break
         found = np.flatnonzero(counts >= max(min_count, most // SHARE))
         found = found[np.argsort(-counts[found], kind="stable")]
-        pairs = np.stack([keys[at[found]] >> np.uint64(32), keys[at[found]] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        pairs = np.stack([keys[at[found]] >> word(half), keys[at[found]] & word((1 << half) - 1)], 1).astype(np.uint32)
         # One pair a slot; a commoner pair in the same slot goes first, the other in a later pass.
         slots = _slot(pairs[:, 0], pairs[:, 1])
         _, own = np.unique(slots, return_index=True)
         pairs = pairs[np.sort(own)]
         table = np.full(SLOTS, len(pairs), np.int32)
         table[_slot(pairs[:, 0], pairs[:, 1])] = np.arange(len(pairs), dtype=np.int32)
-        padded = np.concatenate([pairs, [[0xFFFFFFFF, 0xFFFFFFFF]]]).astype(np.uint32)
         place = table[_slot(seq[:-1], seq[1:])]
-        place[(padded[place, 0] != seq[:-1]) | (padded[place, 1] != seq[1:])] = len(pairs)
-        before = np.concatenate([[len(pairs)], place[:-1]])
-        after = np.concatenate([place[1:], [len(pairs)]])
-        fresh = place != before
-        number = np.arange(len(place))
-        even = (number - np.maximum.accumulate(np.where(fresh, number, 0))) % 2 == 0
-        chosen = np.flatnonzero((place < len(pairs)) & (place <= before) & (place <= after) & even)
+        hits = np.flatnonzero(place < len(pairs))
+        place = place[hits]
+        real = (pairs[place, 0] == seq[hits]) & (pairs[place, 1] == seq[hits + 1])
+        hits, place = hits[real], place[real]
+        # Neighbouring hits overlap in one symbol.
+        overlaps = np.diff(hits) == 1
+        before = np.concatenate([[len(pairs)], np.where(overlaps, place[:-1], len(pairs))])
+        after = np.append(np.where(overlaps, place[1:], len(pairs)), len(pairs))
+        number = np.arange(len(hits))
+        even = (number - np.maximum.accumulate(np.where(place != before, number, 0))) % 2 == 0
+        one = (place <= before) & (place <= after) & even
+        chosen, place = hits[one], place[one]
         base = first + n_rules
-        seq[chosen] = base + place[chosen]
+        seq[chosen] = base + place
         keep = np.ones(len(seq), bool)
         keep[chosen + 1] = False
         seq = seq[keep]
@@ -92,16 +99,18 @@ def expand(first: int, rules: np.ndarray, expands: np.ndarray, symbols: np.ndarr
         return np.zeros(0, np.uint32)
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = start - int(ends[lo] - sizes[lo])
-    seq = symbols[lo:hi]
-    while (compound := seq >= first).any():
-        at = np.arange(len(seq)) + np.cumsum(compound) - compound
-        out = np.empty(len(seq) + int(compound.sum()), np.uint32)
-        out[at] = seq
-        pair = rules[seq[compound].astype(np.int64) - first]
-        out[at[compound]] = pair[:, 0]
-        out[at[compound] + 1] = pair[:, 1]
-        seq = out
-    return seq[skipped : skipped + stop - start]
+    seq, sizes, compound = symbols[lo:hi], sizes[lo:hi], compound[lo:hi]
+    whole: list[np.ndarray] = []  # every rule's ids; a rule only names earlier ones
+    for pair in rules.tolist():
+        whole.append(np.concatenate([whole[s - first] if s >= first else np.array([s], np.uint32) for s in pair]))
+    ids = np.concatenate([np.zeros(0, np.uint32), *whole])
+    at = np.cumsum(sizes) - sizes
+    out = np.empty(int(sizes.sum()), np.uint32)
+    out[at[~compound]] = seq[~compound]
+    rule = seq[compound].astype(np.int64) - first
+    begin = np.cumsum(expands, dtype=np.int64) - expands
+    out[ranges(at[compound], sizes[compound])] = ids[ranges(begin[rule], sizes[compound])]
+    return out[skipped : skipped + stop - start]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
@@ -118,7 +127,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         from pyspark import TaskContext
 
         encode, start = library_encoder(tokenizer), 0
-        for number, (rows, text, offsets) in enumerate(text_slices(batches)):
+        for number, (rows, text, offsets) in enumerate(text_slices(batches, most=SHARD_BYTES)):
             ids, first = with_end(*encode(text, offsets), end_id)
             first_rule, rules, expands, symbols = compress(ids)
             yield column_batch(
