@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import BOM, split_lines, strip_bom
-from quire.operators.ranking import running_max_before
+from quire.operators.ranges import max_before
 
 
 def file_version_history(corpus_files: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def file_version_history(corpus_files: DataFrame) -> DataFrame:
     maximum runs; a path with very many versions is split across tasks.
     stale_arrival: some version arrived after a newer version's first arrival.
     """
-    cols = corpus_files.columns
-    distinct_rows = corpus_files.groupBy(*cols).agg(F.count("*").alias("copies"))
+    # A digest stands for the text, null for null, so that no text is shuffled.
+    light = corpus_files.withColumn("text", F.sha2("text", 256))
+    distinct_rows = light.groupBy(*light.columns).agg(F.count("*").alias("copies"))
     per_version = distinct_rows.groupBy("doc_path", "modified_at").agg(
         F.sum("copies").alias("rows"),
         F.count("*").alias("distinct_rows"),
@@ -27,7 +28,7 @@ def file_version_history(corpus_files: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"),
     )
     keyed = per_version.withColumn("_o", F.unix_micros("modified_at"))
-    flagged = running_max_before(keyed, ["doc_path"], "_o", "last_arrival", "older_last_arrival")
+    flagged = max_before(keyed,["doc_path"], "_o", "last_arrival", "older_last_arrival")
     return flagged.groupBy("doc_path").agg(
         F.sum("rows").cast("bigint").alias("n_rows"),
         F.count("*").alias("n_versions"),
@@ -46,7 +47,7 @@ def late_file_versions(corpus_files: DataFrame) -> DataFrame:
     """
     keys = ["doc_path", "modified_at", "arrived_at", "batch_id"]
     rows = corpus_files.select(*keys).distinct().withColumn("_o", F.unix_micros("arrived_at"))
-    newest_before = running_max_before(rows, ["doc_path"], "_o", "modified_at", "newer_modified_at")
+    newest_before = max_before(rows,["doc_path"], "_o", "modified_at", "newer_modified_at")
     return newest_before.where(F.col("newer_modified_at") > F.col("modified_at")).select(*keys, "newer_modified_at")
 
 

@@ -18,8 +18,7 @@ from quire.operators.counts import stop_list
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAMPING = 0.85
-TOLERANCE = 1e-12
-MAX_ITERATIONS = 1000
+TOLERANCE = 1e-12  # change of the scores, against the highest, at which they are final
 
 
 def textrank_scores(words: list[str]) -> dict[str, float]:
@@ -37,33 +36,18 @@ def textrank_scores(words: list[str]) -> dict[str, float]:
     a, b = seq[:-1], seq[1:]
     keep = a != b
     a, b = a[keep], b[keep]
-    w = np.zeros((n, n)) if n <= 2048 else None
-    if w is not None:
-        np.add.at(w, (a, b), 1.0)
-        np.add.at(w, (b, a), 1.0)
-        total = w.sum(axis=1)
-        trans = np.divide(w, total[:, None], out=np.zeros_like(w), where=total[:, None] > 0)
-        s = np.full(n, 1.0 - DAMPING)
-        for _ in range(MAX_ITERATIONS):
-            nxt = (1.0 - DAMPING) + DAMPING * (trans.T @ s)
-            if np.max(np.abs(nxt - s)) < TOLERANCE:
-                s = nxt
-                break
-            s = nxt
-        return dict(zip(vocab, s.tolist()))
-    # Sparse form for large vocabularies: edge lists instead of a dense matrix.
     src = np.concatenate([a, b])
     dst = np.concatenate([b, a])
     total = np.bincount(src, minlength=n).astype(float)
     s = np.full(n, 1.0 - DAMPING)
-    for _ in range(MAX_ITERATIONS):
+    # Each pass shrinks the error by the damping factor, so this ends.
+    while True:
         contrib = np.bincount(dst, weights=s[src] / total[src], minlength=n)
         nxt = (1.0 - DAMPING) + DAMPING * contrib
-        if np.max(np.abs(nxt - s)) < TOLERANCE:
-            s = nxt
-            break
+        done = np.max(np.abs(nxt - s)) < TOLERANCE * np.max(nxt)
         s = nxt
-    return dict(zip(vocab, s.tolist()))
+        if done:
+            return dict(zip(vocab, s.tolist()))
 
 
 def _rank_batches(batches, k: int):
@@ -79,17 +63,12 @@ def _rank_batches(batches, k: int):
 def textrank_keywords(docs: DataFrame, stop_words: DataFrame, list_name: str = "long", k: int = 5) -> DataFrame:
     """doc_path, rank, term, score: each document's k highest-scoring words.
 
-    Spark tokenizes and removes stop words on the JVM; the stop list is a
-    literal array built from the (small, counted) list. Each document's graph
-    is solved in the task that holds it, with numpy, so documents are never
-    shuffled.
+    Spark tokenizes and removes stop words on the JVM. Each document's graph
+    is then solved with numpy in the task that holds its words.
     """
     stops = stop_list(stop_words, list_name, lambda w: F.lower(trim_white_space(w)))
-    if stops.count() > 100_000:
-        raise ValueError("stop-word list too large to inline")
-    entries = [F.lit(r.word) for r in stops.collect()]
-    stop_arr = F.array(*entries) if entries else F.array().cast("array<string>")
-    words = docs.select(
-        "doc_path", F.filter(lower_letter_runs("text"), lambda t: ~F.array_contains(stop_arr, t)).alias("words")
-    )
+    tokens = docs.select("doc_path", F.posexplode_outer(lower_letter_runs("text")).alias("pos", "word"))
+    kept = tokens.where(F.col("word").isNotNull()).join(stops, "word", "left_anti")
+    in_order = kept.groupBy("doc_path").agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("w"))
+    words = in_order.select("doc_path", F.col("w.word").alias("words"))
     return words.mapInPandas(lambda it: _rank_batches(it, k), "doc_path string, rank int, term string, score double")

@@ -5,139 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.terms import n_documents, term_counts, tfidf_scores
+from quire.operators.ranges import number_within
+from quire.operators.terms import n_documents, score_counts, term_counts, tfidf_scores
 from quire.session import materialize
 
 RANKED_COLUMNS = ["term", "rank", "doc_path", "doc_name", "tf", "tfidf"]
-
-# A group (a term's documents, a file's term) is hot when it has more rows
-# than HOT_FLOOR and than 1/HOT_SHARE of all rows; at most HOT_SHARE groups can
-# be hot, which bounds the tables that split_row_number broadcasts.
-HOT_FLOOR = 100_000
-HOT_SHARE = 10_000
-HOT_BUCKETS = 64
+EQUAL = 1e-12  # scores that differ by no more than this share count as equal
 
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Add rank within each term: tfidf desc, then tf desc, then doc_path.
 
-    Zero scores stay and are ranked, so each term's ranks run 1..df.
-    """
-    w = Window.partitionBy("term").orderBy(F.desc("tfidf"), F.desc("tf"), F.asc("doc_path"))
-    return scores.withColumn("rank", F.row_number().over(w).cast("bigint"))
-
-
-def split_row_number(
-    df: DataFrame,
-    keys: list[str],
-    primary: str,
-    descending: bool,
-    rest: list,
-    floor: int = HOT_FLOOR,
-    buckets: int = HOT_BUCKETS,
-    out: str = "rank",
-) -> DataFrame:
-    """row_number() within `keys`, ordered by `primary` then `rest`, with hot groups split.
-
-    A group is hot when it has more rows than `floor` and than 1/HOT_SHARE of
-    all rows, so at most HOT_SHARE groups are hot and the tables broadcast
-    below stay small. A hot group's rows are cut into `buckets` ranges of the
-    numeric `primary` column at approximate quantiles: equal values share a
-    range and ranges keep the order, so each (group, range) is numbered by its
-    own task and offset by the sizes of the ranges before it. Other groups are
-    one range each, as with a plain window.
-    """
-    total = df.select(F.count("*")).scalar()
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = sizes.where(F.col("_n") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select(*keys)
-    probs = [k / buckets for k in range(1, buckets)]
-    bounds = (
-        df.join(F.broadcast(hot), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(primary, probs, 10_000).alias("_q"))
-    )
-    keyed = df.join(F.broadcast(bounds), keys, "left").withColumn(
-        "_b", F.coalesce(F.size(F.filter("_q", lambda x: x < F.col(primary))), F.lit(0))
-    ).drop("_q")
-    first = F.desc(primary) if descending else F.asc(primary)
-    w = Window.partitionBy(*keys, "_b").orderBy(first, *rest)
-    local = keyed.withColumn("_r", F.row_number().over(w))
-    counts = keyed.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys, "_b").agg(F.count("*").alias("_c"))
-    before = Window.partitionBy(*keys).orderBy(F.desc("_b") if descending else F.asc("_b"))
-    offsets = counts.select(
-        *keys, "_b", F.coalesce(F.sum("_c").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_o")
-    )
-    ranked = local.join(F.broadcast(offsets), [*keys, "_b"], "left")
-    return ranked.withColumn(out, (F.col("_r") + F.coalesce("_o", F.lit(0))).cast("bigint")).drop("_b", "_r", "_o")
-
-
-def running_max_before(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    value: str,
-    out: str,
-    floor: int = HOT_FLOOR,
-    buckets: int = HOT_BUCKETS,
-) -> DataFrame:
-    """Add `out` = max(value) over rows of the same keys with a strictly smaller `order`.
-
-    `order` is numeric. Hot groups (as in split_row_number) are cut into
-    ranges of `order` at approximate quantiles; equal orders share a range, so
-    the rows strictly before a row are those of earlier ranges plus those
-    strictly before it in its own range. Each (group, range) is scanned by
-    its own task; the maxima of earlier ranges come from a small broadcast
-    table.
+    Zero scores stay and are ranked, so each term's ranks run 1..df. A term of
+    any number of documents is ranked by as many tasks as its rows need.
     """
-    total = df.select(F.count("*")).scalar()
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = sizes.where(F.col("_n") > F.greatest(F.lit(floor), total / F.lit(HOT_SHARE))).select(*keys)
-    probs = [k / buckets for k in range(1, buckets)]
-    bounds = (
-        df.join(F.broadcast(hot), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(order, probs, 10_000).alias("_q"))
-    )
-    keyed = df.join(F.broadcast(bounds), keys, "left").withColumn(
-        "_b", F.coalesce(F.size(F.filter("_q", lambda x: x < F.col(order))), F.lit(0))
-    ).drop("_q")
-    within = Window.partitionBy(*keys, "_b").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    local = keyed.withColumn("_m", F.max(value).over(within))
-    range_max = keyed.join(F.broadcast(hot), keys, "left_semi").groupBy(*keys, "_b").agg(F.max(value).alias("_x"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = range_max.select(*keys, "_b", F.max("_x").over(earlier).alias("_p"))
-    joined = local.join(F.broadcast(prefix), [*keys, "_b"], "left")
-    return joined.withColumn(out, F.greatest("_m", "_p")).drop("_b", "_m", "_p")
-
-
-def rank_scores_split(scores: DataFrame, floor: int = HOT_FLOOR, buckets: int = HOT_BUCKETS) -> DataFrame:
-    """rank_scores for corpora where one term may hold a large share of all rows."""
-    return split_row_number(
-        scores, ["term"], "tfidf", True, [F.desc("tf"), F.asc("doc_path")], floor=floor, buckets=buckets
-    )
+    return number_within(scores, ["term"], [F.desc("tfidf"), F.desc("tf"), F.asc("doc_path")])
 
 
-def ranked_index(docs: DataFrame, hot_floor: int = HOT_FLOOR) -> DataFrame:
+def ranked_index(docs: DataFrame) -> DataFrame:
     """term, rank, doc_path, doc_name, tf, tfidf: the index that searches read.
 
-    A term's document frequency cannot exceed the number of documents. When
-    that is at most hot_floor, no term can be hot, every term's documents fit
-    one task, and document frequency is counted over the same partitioning as
-    the rank window instead of an aggregate joined back: one shuffle by term
-    serves df, tfidf and rank, and the corpus is tokenized once. Larger
-    corpora have their scores materialised once and ranked with
-    rank_scores_split, which spreads a hot term over many tasks.
+    Term counts are computed once, since document frequency, scores and the
+    ranges of the ranking all read them.
     """
-    if docs.count() > hot_floor:
-        scores = materialize(tfidf_scores(docs))
-        return rank_scores_split(scores, floor=hot_floor).select(*RANKED_COLUMNS)
-    counts = term_counts(docs)
-    n = n_documents(docs)
-    with_df = counts.withColumn("df", F.count("*").over(Window.partitionBy("term")))
-    tf = F.col("n") / F.col("doc_len")
-    scores = with_df.select(
-        "term", "doc_path", "doc_name", tf.alias("tf"), (tf * F.log10(n / F.col("df"))).alias("tfidf")
-    )
+    counts = materialize(term_counts(docs))
+    scores = score_counts(counts, n_documents(docs)).select("term", "doc_path", "doc_name", "tf", "tfidf")
     return rank_scores(scores).select(*RANKED_COLUMNS)
 
 
@@ -156,14 +48,21 @@ def store_ranked_index(ranked: DataFrame, path: str) -> None:
     )
 
 
+def tie_groups(df: DataFrame, key: str, score: str, out: str) -> DataFrame:
+    """Add `out`: 0, 1, ... per key from the highest score down, the same for scores that count as equal."""
+    falling = Window.partitionBy(key).orderBy(F.desc(score))
+    lower = F.col(score) < F.lag(score).over(falling) * (1 - EQUAL)
+    # Rows with the very same score are peers of the frame and get one sum.
+    return df.withColumn("_lower", F.coalesce(lower.cast("int"), F.lit(0))).withColumn(out, F.sum("_lower").over(falling)).drop("_lower")
+
+
 def doc_top_terms(docs: DataFrame, k: int = 10) -> DataFrame:
     """doc_path, term_rank 1..k, term, tfidf: each document's most characteristic terms.
 
-    A filter on the rank lets Spark keep only the top k rows per document while
-    sorting (window group limit).
+    Of terms with equal scores the more frequent comes first, then the smaller.
     """
-    scores = tfidf_scores(docs).where(F.col("tfidf") > 0)
-    w = Window.partitionBy("doc_path").orderBy(F.desc("tfidf"), F.desc("n"), F.asc("term"))
+    scores = tie_groups(tfidf_scores(docs).where(F.col("tfidf") > 0), "doc_path", "tfidf", "_tie")
+    w = Window.partitionBy("doc_path").orderBy("_tie", F.desc("n"), F.asc("term"))
     return (
         scores.withColumn("term_rank", F.row_number().over(w))
         .where(F.col("term_rank") <= k)

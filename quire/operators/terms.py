@@ -10,7 +10,7 @@ map-side before the only shuffle, on (doc_path, term).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import code_points, lower_letter_runs, split_lines
@@ -59,17 +59,19 @@ def inverse_doc_frequency(docs: DataFrame) -> DataFrame:
 
 
 def tfidf_scores(docs: DataFrame) -> DataFrame:
-    """term, doc_path, doc_name, n, tf, df, tfidf for each term of each document.
+    """term, doc_path, doc_name, n, tf, df, tfidf for each term of each document."""
+    return score_counts(term_counts(docs), n_documents(docs))
+
+
+def score_counts(counts: DataFrame, n: Column) -> DataFrame:
+    """tfidf_scores from term counts and the number of documents.
 
     tf = n / doc_len, tfidf = tf * log10(n_docs / df). The df side is one row
     per term; the join against it is planned by adaptive execution, which
     broadcasts it when its measured size allows and otherwise splits a hot
     term's partition of the large side across tasks (skew join).
     """
-    counts = term_counts(docs)
-    dfreq = document_frequency(counts)
-    n = n_documents(docs)
-    scored = counts.join(dfreq, "term")
+    scored = counts.join(document_frequency(counts), "term")
     tf = F.col("n") / F.col("doc_len")
     return scored.select(
         "term",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import trim_white_space
 from quire.operators import counts, index, lines, ranking, terms
 from quire.operators import files as files_ops
-from quire.session import broadcast_if_small, materialize
+from quire.session import materialize
 from quire.sources import corpus, sinks
 from quire.sources.tables import load
 
@@ -112,7 +112,7 @@ def full_text_line_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stopword_field_postings(spark: SparkSession, tables_dir: str, list_name: str = "long") -> DataFrame:
     """full_text_line_index without the terms of a stop-word list."""
     stops = counts.stop_list(load(spark, tables_dir, "stop_words"), list_name, lambda w: F.lower(trim_white_space(w)))
-    return index.remove_stop_words(index.full_text_line_index(documents(spark, tables_dir)), broadcast_if_small(stops))
+    return index.remove_stop_words(index.full_text_line_index(documents(spark, tables_dir)), stops)
 
 
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

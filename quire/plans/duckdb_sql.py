@@ -354,11 +354,17 @@ FROM v WHERE line <> '' GROUP BY line HAVING count(DISTINCT doc_path) >= 5"""
 GREP_LINES_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + LINES_CTE + """
 SELECT doc_path, line_no, line FROM lines WHERE regexp_matches(line, '(?i)e-?mail')"""
 
-DOC_TOP_TERMS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """
+# Scores within a relative 1e-12 of their neighbour count as equal.
+DOC_TOP_TERMS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """,
+steps AS (
+  SELECT *, coalesce(tfidf < lag(tfidf) OVER (PARTITION BY doc_path ORDER BY tfidf DESC) * (1 - 1e-12), false)::INT AS lower_score
+  FROM scores WHERE tfidf > 0
+),
+ties AS (SELECT *, sum(lower_score) OVER (PARTITION BY doc_path ORDER BY tfidf DESC) AS tie FROM steps)
 SELECT doc_path, term_rank, term, tfidf FROM (
   SELECT doc_path, term, tfidf,
-         row_number() OVER (PARTITION BY doc_path ORDER BY tfidf DESC, n DESC, term COLLATE "C") AS term_rank
-  FROM scores WHERE tfidf > 0)
+         row_number() OVER (PARTITION BY doc_path ORDER BY tie, n DESC, term COLLATE "C") AS term_rank
+  FROM ties)
 WHERE term_rank <= 10"""
 
 DOCUMENT_VECTORS_SQL = "WITH " + CURRENT_DOCUMENTS_CTE + "," + TFIDF_CTE + """

@@ -61,6 +61,11 @@ def query_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.query_hit_counts(_requests(spark, tables_dir), dfreq)
 
 
+def query_reformulations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What clients searched next, and found, after a search that found nothing."""
+    return ops.query_reformulations(_requests(spark, tables_dir), _terms(spark, tables_dir))
+
+
 def approx_daily_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: exact distinct requests and estimated distinct clients."""
     return ops.approx_daily_distinct_clients(_requests(spark, tables_dir))

@@ -1,12 +1,8 @@
-"""Session helpers: checkpoint location and size-checked broadcasts."""
+"""Session helpers: checkpoint location and tables computed once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a lookup table may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -23,16 +19,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables are shuffled.
-
-    Used for lookup tables such as stop-word lists whose size is not known to be
-    bounded in general. The count is a cheap action on a small input.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
 

@@ -3,8 +3,8 @@
 Both arrive as one row per text line; parsing keeps the file and line number
 so a bad line can be traced, and rank comes from the score (score files) or
 from line order (ranked files, which are written in rank order). Ranks are
-numbered with split_row_number, so one term filling most of a file is still
-numbered by many tasks.
+numbered in ranges, so one term filling most of a file is still numbered by
+many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import finite_decimal
-from quire.operators.ranking import split_row_number
+from quire.operators.ranges import number_within
 
 LINE_COLUMNS = ["file_name", "line_no", "raw_line"]
 PARSED_COLUMNS = ["file_name", "line_no", "term", "doc_name", "score", "rank"]
@@ -45,7 +45,7 @@ def parse_score_lines(score_lines: DataFrame) -> DataFrame:
     valid = f.where((F.size("f") == 3) & score.isNotNull()).select(
         "file_name", "line_no", F.get("f", 0).alias("term"), F.get("f", 1).alias("doc_name"), score.alias("score")
     )
-    ranked = split_row_number(valid, ["file_name", "term"], "score", True, [F.asc("doc_name"), F.asc("line_no")])
+    ranked = number_within(valid, ["file_name", "term"], [F.desc("score"), F.asc("doc_name"), F.asc("line_no")])
     return ranked.select(*PARSED_COLUMNS)
 
 
@@ -74,7 +74,7 @@ def parse_ranked_lines(ranked_lines: DataFrame) -> DataFrame:
         F.get("f", 1).alias("doc_name"),
         finite_decimal(F.get("f", 2)).alias("score"),
     )
-    ranked = split_row_number(valid, ["file_name", "term"], "line_no", False, [])
+    ranked = number_within(valid, ["file_name", "term"], [F.asc("line_no")])
     return ranked.select(*PARSED_COLUMNS)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from quire.operators import index, ranking, search
 from quire.plans import corpus, files, logs
 from quire.plans import search as search_plans
+from quire.sources import score_files
+from quire.sources.tables import load
 from tests.conftest import tables
 
 
@@ -44,7 +46,7 @@ def test_term_lookup_reaches_the_scan(spark, scratch):
 def test_scan_reads_only_needed_columns(spark):
     p = plan(files.read_catalog_manifest(spark, tables("sf0.001")))
     assert "ReadSchema: struct<manifest_name:string,line_no:bigint,raw_line:string>" in p
-    p = plan(files.rank_score_file(spark, tables("sf0.001")))
+    p = plan(score_files.invalid_score_lines(load(spark, tables("sf0.001"), "score_lines")))
     assert "ReadSchema: struct<file_name:string,line_no:bigint,raw_line:string>" in p
 
 

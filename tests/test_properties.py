@@ -54,61 +54,3 @@ def test_partition_count_does_not_change_results(spark, corpus):
     one = sorted(tuple(r) for r in ranking.ranked_index(frame(spark, corpus, 1)).collect())
     many = sorted(tuple(r) for r in ranking.ranked_index(frame(spark, corpus, 5)).collect())
     assert one == many
-
-
-def test_split_ranking_equals_window_ranking(spark):
-    import random
-
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(9)
-    rows = []
-    for i in range(3000):
-        term = "hot" if i % 3 else rnd.choice(["a", "b", "c"])
-        tf = rnd.choice([0.1, 0.2, 0.3, 0.25])
-        rows.append((term, f"/c/a/f/{i:05d}.txt", tf, tf * rnd.choice([0.0, 0.5, 1.0, 2.0])))
-    scores = spark.createDataFrame(rows, "term string, doc_path string, tf double, tfidf double").repartition(7)
-    plain = sorted(tuple(r) for r in ranking.rank_scores(scores).select("term", "doc_path", "rank").collect())
-    split = ranking.rank_scores_split(scores, floor=10, buckets=8)
-    assert "rank" in split.columns
-    got = sorted(tuple(r) for r in split.select("term", "doc_path", "rank").collect())
-    assert got == plain
-    assert split.where(F.col("term") == "hot").count() == 2000
-
-
-def test_ranked_index_split_path_equals_window_path(spark):
-    docs = frame(spark, ["the cat sat", "the dog", "the cat and the dog", "a cat", "The end the"], 3)
-    plain = sorted(tuple(r) for r in ranking.ranked_index(docs).collect())
-    split = sorted(tuple(r) for r in ranking.ranked_index(docs, hot_floor=1).collect())
-    assert plain == split
-
-
-def test_split_row_number_ascending_with_ties(spark):
-    import random
-
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(4)
-    rows = [("f", "t" if i % 4 else "u", rnd.randrange(50), f"d{rnd.randrange(9)}", i) for i in range(2000)]
-    df = spark.createDataFrame(rows, "file_name string, term string, score long, doc_name string, line_no long")
-    w = Window.partitionBy("file_name", "term").orderBy(F.asc("score"), "doc_name", "line_no")
-    plain = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(w)).select("line_no", "rank").collect())
-    split = ranking.split_row_number(df, ["file_name", "term"], "score", False, [F.asc("doc_name"), F.asc("line_no")],
-                                     floor=5, buckets=6)
-    assert sorted(tuple(r) for r in split.select("line_no", "rank").collect()) == plain
-
-
-def test_running_max_before_split_equals_window(spark):
-    import random
-
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    rnd = random.Random(2)
-    rows = [("p" if i % 5 else f"q{i % 3}", rnd.randrange(40), rnd.randrange(1000)) for i in range(1500)]
-    df = spark.createDataFrame(rows, "k string, o long, v long")
-    w = Window.partitionBy("k").orderBy("o").rangeBetween(Window.unboundedPreceding, -1)
-    plain = sorted(tuple(r) for r in df.withColumn("m", F.max("v").over(w)).collect())
-    split = ranking.running_max_before(df, ["k"], "o", "v", "m", floor=5, buckets=7)
-    assert sorted(tuple(r) for r in split.select("k", "o", "v", "m").collect()) == plain
