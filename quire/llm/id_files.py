@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from quire.llm.buffers import binary_array, column_batch, ranges, text_slices
 from quire.llm.packing import with_end
-from quire.llm.tokens import library_encoder
+from quire.llm.tokens import kept_in_worker, library_encoder
 
 RARE = 16384  # a pair found less often than once in so many ids of a shard gets no rule
 SHARE = 32  # one pass replaces every pair found at least 1/SHARE as often as the commonest
-SLOTS = 1 << 16
+SLOT_BITS = 18
 SHARD_BYTES = 4 << 20  # text in a shard, about
 
 SHARD_SCHEMA = (
@@ -30,7 +30,7 @@ SHARD_SCHEMA = (
 
 
 def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(16)
+    return (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
 
 
 def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,9 +45,15 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
     first = int(seq.max()) + 1 if len(seq) else 1
     rules, expands, n_rules = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)], 0
     while len(seq) > 1:
+        # A pair is at most as frequent as its slot, so only pairs in full slots need an exact count.
+        slots = _slot(seq[:-1], seq[1:])
+        full = np.bincount(slots, minlength=1 << SLOT_BITS)
+        often = np.flatnonzero((full >= max(min_count, int(full.max()) // SHARE))[slots])
+        if not len(often):
+            break
         # Half the bytes to sort while two symbols fit in one word.
         word, half = (np.uint32, 16) if first + n_rules <= 1 << 16 else (np.uint64, 32)
-        keys = np.sort(seq[:-1].astype(word) << word(half) | seq[1:].astype(word))
+        keys = np.sort(seq[often].astype(word) << word(half) | seq[often + 1].astype(word))
         at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.diff(np.append(at, len(keys)))
         most = int(counts.max())
@@ -57,14 +63,14 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
         found = found[np.argsort(-counts[found], kind="stable")]
         pairs = np.stack([keys[at[found]] >> word(half), keys[at[found]] & word((1 << half) - 1)], 1).astype(np.uint32)
         # One pair a slot; a commoner pair in the same slot goes first, the other in a later pass.
-        slots = _slot(pairs[:, 0], pairs[:, 1])
-        _, own = np.unique(slots, return_index=True)
-        pairs = pairs[np.sort(own)]
-        table = np.full(SLOTS, len(pairs), np.int32)
-        table[_slot(pairs[:, 0], pairs[:, 1])] = np.arange(len(pairs), dtype=np.int32)
-        place = table[_slot(seq[:-1], seq[1:])]
-        hits = np.flatnonzero(place < len(pairs))
-        place = place[hits]
+        own_slots = _slot(pairs[:, 0], pairs[:, 1])
+        _, own = np.unique(own_slots, return_index=True)
+        own = np.sort(own)
+        pairs = pairs[own]
+        table = np.full(1 << SLOT_BITS, len(pairs), np.int32)
+        table[own_slots[own]] = np.arange(len(pairs), dtype=np.int32)
+        place = table[slots[often]]
+        hits, place = often[place < len(pairs)], place[place < len(pairs)]
         real = (pairs[place, 0] == seq[hits]) & (pairs[place, 1] == seq[hits + 1])
         hits, place = hits[real], place[real]
         # Neighbouring hits overlap in one symbol.
@@ -126,7 +132,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def shards(batches):
         from pyspark import TaskContext
 
-        encode, start = library_encoder(tokenizer), 0
+        encode, start = kept_in_worker(library_encoder, tokenizer), 0
         for number, (rows, text, offsets) in enumerate(text_slices(batches, most=SHARD_BYTES)):
             ids, first = with_end(*encode(text, offsets), end_id)
             first_rule, rules, expands, symbols = compress(ids)

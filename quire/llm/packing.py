@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.buffers import column_batch, ranges, text_slices
-from quire.llm.tokens import library_encoder
+from quire.llm.tokens import kept_in_worker, library_encoder
 
 WINDOW = 4096
 GROUP_TOKENS = 2_000_000  # ids packed together in a task
@@ -192,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     def pack(batches):
         from pyspark import TaskContext
 
-        encode = library_encoder(tokenizer)
+        encode = kept_in_worker(library_encoder, tokenizer)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         for rows, text, offsets in text_slices(batches):
             ids, first = with_end(*encode(text, offsets), end_id)

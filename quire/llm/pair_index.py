@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.buffers import binary_array, column_batch, ranges, text_slices
-from quire.llm.tokens import PieceEncoder
+from quire.llm.tokens import PieceEncoder, kept_in_worker
 
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[!-/:-@\\[-`{-~]+")
 PLAIN_TEXT = re.compile("[ -~]*").fullmatch
@@ -178,7 +178,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = f.read()
 
     def run(batches):
-        encode, texts = pair_encoder(tokenizer)
+        encode, texts = kept_in_worker(pair_encoder, tokenizer)
         for rows, text, offsets in text_slices(batches):
             ids, first = encode(text, offsets)
             yield column_batch(

@@ -8,11 +8,15 @@ each distinct piece once and gathers the ids of the rest.
 
 from __future__ import annotations
 
+from itertools import chain
+from operator import attrgetter
+
 import numpy as np
 
 from quire.llm.buffers import distinct, ranges
 
-KEPT_PIECES = 600_000  # distinct pieces a task remembers before it starts anew
+KEPT_PIECES = 300_000  # distinct pieces a worker remembers before it starts anew
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters, all of them
 
 # 1 letter, 2 digit, 3 other visible mark but the apostrophe, 0 anything else.
 KINDS = np.array([0 if b <= 32 or b >= 127 or b == 39 else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)], np.uint8)
@@ -84,12 +88,31 @@ class PieceEncoder:
         if len(self.number) > KEPT_PIECES:
             self.clear()
         self.remember(pieces)
-        at = np.fromiter((self.number[p] for p in pieces), np.int64, len(pieces))[codes]
+        at = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))[codes]
         lengths = self.lengths[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
         return self.ids[ranges(self.starts[at], lengths)], before[np.searchsorted(starts, offsets)]
 
 
+def kept_in_worker(make, *args):
+    """make(*args), made once in each Python worker process and used by all its tasks.
+
+    Functions reach workers by value, so their modules' variables last for one
+    task only. A module entry of its own lasts as long as the process. It holds
+    the latest value alone.
+    """
+    import sys
+    from types import ModuleType
+
+    store = sys.modules.setdefault("quire_worker_values", ModuleType("quire_worker_values"))
+    key = (make.__module__, make.__qualname__, *args)
+    if getattr(store, "key", None) != key:
+        store.key, store.value = None, None  # the old value goes before the new one is made
+        store.value = make(*args)
+        store.key = key
+    return store.value
+
+
 def library_encoder(tokenizer_json: str) -> PieceEncoder:
     """A PieceEncoder that runs the tokenizers library on each distinct piece.
 
@@ -106,22 +129,25 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model, plain = tokenizer.model, re.compile(" ?[A-Za-z]+").fullmatch
+    model, spelled = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
     lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("Aa") == "aa"
-    space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+    letters = LATIN if tokenizer.normalizer is None else "A-Za-z"
+    plain = re.compile(f" ?[{letters}]+").fullmatch
+    spelling = {ord(c): spelled(c)[0][0] for c in map(chr, range(0x250)) if re.fullmatch(f"[{letters}]", c)}
+    spelling[ord(" ")] = spelled(" a")[0][0][:-1]
+
+    def spell(word: str) -> str:
+        return (word.lower() if lowers else word).translate(spelling)
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found: list = [None] * len(texts)
-        others = []
-        for i, t in enumerate(texts):
-            if plain(t):
-                word = t.lower() if lowers else t
-                found[i] = [x.id for x in model.tokenize(space + word[1:] if word[0] == " " else word)]
-            else:
-                others.append(i)
-        for i, e in zip(others, tokenizer.encode_batch([texts[i] for i in others], add_special_tokens=False)):
-            found[i] = e.ids
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for f in found for i in f), np.uint32, int(lengths.sum())), lengths
+        is_plain = np.fromiter((plain(t) is not None for t in texts), bool, len(texts))
+        words = [model.tokenize(spell(texts[i])) for i in np.flatnonzero(is_plain).tolist()]
+        others = [e.ids for e in tokenizer.encode_batch_fast([texts[i] for i in np.flatnonzero(~is_plain).tolist()], add_special_tokens=False)]
+        own = np.fromiter(map(len, chain(words, others)), np.int64, len(texts))
+        ids = np.fromiter(chain(map(attrgetter("id"), chain.from_iterable(words)), chain.from_iterable(others)), np.uint32, int(own.sum()))
+        # Words come first in `ids`; put every text's ids back in its place.
+        place = np.argsort(np.concatenate([np.flatnonzero(is_plain), np.flatnonzero(~is_plain)]))
+        lengths = own[place]
+        return ids[ranges((np.cumsum(own) - own)[place], lengths)], lengths
 
     return PieceEncoder(encode, tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()))
