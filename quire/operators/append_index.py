@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quire.functions.text import strip_bom
-from quire.operators.index import field_postings, line_store
+from quire.operators.index import full_text_line_index, line_store
 from quire.sources.corpus import is_document
 
 STORE_COLUMNS = ["doc_path", "line_no", "name", "content", "batch_id"]
@@ -78,7 +78,7 @@ class LineIndexAppender:
             docs = docs.join(known, "doc_path", "left_anti")
         docs = docs.checkpoint(eager=True)
         lines = line_store(docs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        postings = field_postings(line_store(docs)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        postings = full_text_line_index(docs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         for name, df in (("lines", lines), ("field_postings", postings)):
             # One all-null row marks the batch, so a retry replaces the batch's
             # partition even when the batch stores nothing.
