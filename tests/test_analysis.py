@@ -102,6 +102,8 @@ def test_textrank_matches_power_iteration(spark):
     assert [r[0] for r in rows] == [1, 2, 3, 4, 5]
     for (rank, term, score), (t2, s2) in zip(rows, best):
         assert score == pytest.approx(s2, rel=1e-6)
+        assert ref[term] == pytest.approx(score, rel=1e-6)  # equal scores may stand in either order
+    assert len({r[1] for r in rows}) == 5
     assert not [r for r in got if r.doc_path == "/c/a/f/e.txt"]
 
 
