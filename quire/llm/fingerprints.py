@@ -2,12 +2,14 @@
 
 Equal fingerprints are one entry. Fingerprints that differ in at most d bits
 agree on all of some d + 1 ... d + 2 blocks of their bits, so entries are dealt
-out by the bits of every choice of blocks; entries far apart rarely meet. Those
-that meet are searched with an index over their Gray-code order, in which
-neighbours differ in few bits: consecutive entries form a leaf, and a node
-keeps the bits that all its entries share. Two nodes are at least as far apart
-as the shared bits that differ, which prunes whole groups at once; nodes whose
-entries are close enough by their shared bits alone are linked by one link.
+out by the bits of every choice of blocks; entries far apart rarely meet. Where
+too many meet, the bits they may still differ in are cut into blocks again, so
+that many close fingerprints spread over many tasks. Those that meet are
+searched with an index over their Gray-code order, in which neighbours differ in
+few bits: consecutive entries form a leaf, and a node keeps the bits that all
+its entries share. Two nodes are at least as far apart as the shared bits that
+differ, which prunes whole groups at once; nodes whose entries are close enough
+by their shared bits alone are linked by one link.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from quire.operators.components import connected_components
 from quire.session import checkpoint_dir
 
 FANOUT = 8
+BUCKET = 8192  # fingerprints searched together, at most
+PAIRS = 1 << 15  # node pairs opened at once
+LINKS = 1 << 19  # links held before they are reduced to spanning ones
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -111,9 +116,14 @@ class GrayIndex:
 
         Of two nodes whose entries are all that close, one pair stands for all.
         """
-        found = []
-        a = b = np.zeros(1 if len(self.codes) else 0, np.int64)
-        for depth in range(len(self.levels) - 1, -1, -1):
+        found, held = [np.zeros((0, 2), np.int64)], 0
+        root = np.zeros(1 if len(self.codes) else 0, np.int64)
+        waiting = [(len(self.levels) - 1, root, root)]
+        while waiting:
+            depth, a, b = waiting.pop()
+            if len(a) > PAIRS:
+                waiting += [(depth, a[i : i + PAIRS], b[i : i + PAIRS]) for i in range(0, len(a), PAIRS)]
+                continue
             bits, shared = self.levels[depth]
             least = np.bitwise_count((bits[a] ^ bits[b]) & shared[a] & shared[b])
             near = least <= most
@@ -123,18 +133,23 @@ class GrayIndex:
             close = furthest <= most
             if depth == 0:
                 found.append(np.stack([a, b], 1)[a < b])
-                break
-            # All entries of both nodes are linked: tie each to the first entry of a.
-            for x in (a[close], b[close]):
-                n = np.minimum(width, len(self.codes) - x * width)
-                found.append(np.stack([np.repeat(a[close] * width, n), ranges(x * width, n)], 1))
-            a, b = a[~close], b[~close]
-            below = len(self.levels[depth - 1][0])
-            i = (a[:, None, None] * FANOUT + np.arange(FANOUT)[:, None] + np.zeros(FANOUT, np.int64)).ravel()
-            j = (b[:, None, None] * FANOUT + np.arange(FANOUT) + np.zeros((FANOUT, 1), np.int64)).ravel()
-            ok = (i <= j) & (j < below)
-            a, b = i[ok], j[ok]
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+                held += len(found[-1])
+            else:
+                # All entries of both nodes are linked: tie each to the first entry of a.
+                for x in (a[close], b[close]):
+                    n = np.minimum(width, len(self.codes) - x * width)
+                    found.append(np.stack([np.repeat(a[close] * width, n), ranges(x * width, n)], 1))
+                    held += len(found[-1])
+                a, b = a[~close], b[~close]
+                below = len(self.levels[depth - 1][0])
+                i = (a[:, None, None] * FANOUT + np.arange(FANOUT)[:, None] + np.zeros(FANOUT, np.int64)).ravel()
+                j = (b[:, None, None] * FANOUT + np.arange(FANOUT) + np.zeros((FANOUT, 1), np.int64)).ravel()
+                ok = (i <= j) & (j < below)
+                if ok.any():
+                    waiting.append((depth - 1, i[ok], j[ok]))
+            if held > LINKS:
+                found, held = [spanning(np.concatenate(found))], 0
+        pairs = np.concatenate(found)
         return self.codes[pairs[pairs[:, 0] != pairs[:, 1]]]
 
 
@@ -156,19 +171,49 @@ def spanning(pairs: np.ndarray) -> np.ndarray:
     return np.stack([nodes[label[other]], nodes[other]], 1)
 
 
-def block_masks(most: int, extra: int = 2) -> list[int]:
-    """Bit masks of which two codes at most `most` bits apart agree on at least one."""
+def block_masks(most: int, extra: int = 2, agreed: int = 0) -> list[int]:
+    """Bit masks of which two codes at most `most` bits apart agree on at least one.
+
+    Each mask holds the bits of `agreed`, on which the codes agree already.
+    """
+    free = [1 << i for i in range(64) if not agreed >> i & 1]
     n = most + extra
-    edges = [64 * i // n for i in range(n + 1)]
-    blocks = [((1 << (hi - lo)) - 1) << lo for lo, hi in zip(edges, edges[1:])]
-    return [sum(c) for c in combinations(blocks, extra)]
+    edges = [len(free) * i // n for i in range(n + 1)]
+    blocks = [sum(free[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+    return [agreed | sum(c) for c in combinations(blocks, extra)]
+
+
+def signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def in_buckets(codes: DataFrame, most: int) -> DataFrame:
+    """fingerprint, bucket: every two distinct codes at most `most` bits apart share a bucket.
+
+    Codes of a bucket above BUCKET are dealt out again by one more block of
+    their other bits, until they are few enough or can only be close.
+    """
+    dealt = codes.select("fingerprint", F.explode(F.array(*[F.lit(signed(m)) for m in block_masks(most)])).alias("mask"))
+    small = []
+    while True:
+        dealt = dealt.select("fingerprint", "mask", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"))
+        large = dealt.groupBy("mask", "bucket").count().where(F.col("count") > BUCKET).select("mask", "bucket").checkpoint()
+        masks = [r.mask % (1 << 64) for r in large.select("mask").distinct().collect()]
+        finer = {m: block_masks(most, 1, m) for m in masks if 64 - m.bit_count() > most}
+        if not finer:
+            break
+        large = F.broadcast(large.where(F.col("mask").isin([signed(m) for m in finer])))
+        small.append(dealt.join(large, ["mask", "bucket"], "left_anti"))
+        into = F.create_map(*[x for m, fine in finer.items() for x in (F.lit(signed(m)), F.array(*[F.lit(signed(f)) for f in fine]))])
+        dealt = dealt.join(large, ["mask", "bucket"], "left_semi").select("fingerprint", F.explode(into[F.col("mask")]).alias("mask"))
+    for part in small:
+        dealt = dealt.unionByName(part)
+    return dealt.select("fingerprint", "bucket")
 
 
 def fingerprint_links(codes: DataFrame, most: int) -> DataFrame:
     """a, b: links that connect all distinct `fingerprint`s at most `most` bits apart."""
-    masks = [m - (1 << 64) if m >> 63 else m for m in block_masks(most)]
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
-    dealt = codes.select("fingerprint", F.explode(keys).alias("bucket"))
+    checkpoint_dir(codes.sparkSession)
 
     def search(batches):
         rest = None
@@ -181,7 +226,7 @@ def fingerprint_links(codes: DataFrame, most: int) -> DataFrame:
         if rest is not None:
             yield links_within(rest, most)
 
-    sorted_buckets = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    sorted_buckets = in_buckets(codes, most).repartition("bucket").sortWithinPartitions("bucket")
     return sorted_buckets.mapInArrow(search, "a long, b long").distinct()
 
 
