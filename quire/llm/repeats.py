@@ -11,7 +11,10 @@ with many copies is held once. Segments that repeat within one piece of input
 are settled before anything is shuffled.
 
 Most text is unique, so a first pass deals out only the grams' hashes. Segments
-are cut for the grams that some other document has too.
+are cut for the grams that some other document has too. It also counts the different
+segments of each gram: a frequent phrase with other text around it each time
+would fill one bucket, so the windows of such grams are dealt out by all their
+bytes instead.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ GRAM = 16  # bytes
 PIECE_BYTES = 2 << 20  # text cut into segments at once
 BATCH_BYTES = 2 << 20  # segments that get a suffix array together
 BUCKETS = 16  # for each partition of the input
+CROWD = 1 << 18  # different segments of one gram that may meet in one bucket, about
 NO_ID = (1 << 63) - 1  # stands for a null doc_id: larger than any other
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,6 +104,35 @@ def cut_segments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return starts, count, anchor, low[starts]
 
 
+def window_hashes(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of all bytes of the windows that start at `at`."""
+    word, found = words_at(text), np.zeros(len(at), np.uint64)
+    for k in (*range(0, length - 8, 8), length - 8):
+        found = (found ^ word[at + k]) * MIX
+        found ^= found >> np.uint64(29)
+    return found
+
+
+def cut_crowded(text: np.ndarray, length: int, crowded: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchor: np.ndarray, gram: np.ndarray):
+    """(starts, windows, anchor, key) with the `crowded` segments cut into runs of equal windows.
+
+    Their key is a hash of the whole window, that of the others their gram's.
+    """
+    size = windows[crowded]
+    at, owner = ranges(starts[crowded], size), np.repeat(np.flatnonzero(crowded), size)
+    keys = window_hashes(text, at, length)
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])[: len(at)])
+    at, count, keys, owner = at[first], np.diff(np.append(first, len(at))), keys[first], owner[first]
+    # The gram may stand several times in a segment: take its first place in each window.
+    place, hashes = np.zeros(len(at), np.int64), gram_hashes(text)
+    for a in range(0, len(at), PIECE_BYTES // length):
+        own = slice(a, a + PIECE_BYTES // length)
+        place[own] = (hashes[at[own, None] + np.arange(length - GRAM + 1)] == gram[owner[own], None]).argmax(1)
+    parts = zip((starts, windows, anchor, gram), (at, count, place, keys))
+    order = np.argsort(np.concatenate([starts[~crowded], at]), kind="stable")
+    return tuple(np.concatenate([x[~crowded], y])[order] for x, y in parts)
+
+
 def joined(starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """(doc, start, end) rows of one document's overlapping or touching spans made one; spans come in order."""
     if not len(starts):
@@ -222,24 +255,32 @@ def in_several(grams: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """doc_id and grams: a hash of every segment's gram that stands in another document too."""
+    """doc_id, grams and crowded: hashes of the segments' grams that stand in another document too.
+
+    `crowded` are those with more than CROWD different segments.
+    """
 
     def deal(batches):
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=1).compress
         for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
-            starts, _, _, grams = cut_segments(text, offsets, length)
+            starts, windows, _, grams = cut_segments(text, offsets, length)
             doc = rows.column(0).to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
             known = in_several(grams, doc)
-            settled = planes(doc[known], 8) + planes(grams[known].view(np.int64), 5)
+            settled = planes(doc[known], 8) + planes(grams[known].view(np.int64), 5) + planes(np.zeros(int(known.sum()), np.int64), 4)
+            # Segments count as different by their first and last window.
+            ends = window_hashes(text, starts, length) ^ window_hashes(text, starts + windows - 1, length) * MIX if len(starts) else grams
+            _, different = np.unique(grams ^ ends * MIX, return_index=True)
             # One document stands for all that share a gram here.
-            _, first = np.unique(grams, return_index=True)
+            _, first, number = np.unique(grams, return_index=True, return_inverse=True)
+            segments = np.zeros(len(grams), np.int64)
+            segments[first] = np.bincount(number[different], minlength=len(first))
             first = np.sort(first)
             bucket = buckets_of(grams[first], buckets)
             order = np.argsort(bucket, kind="stable")
             parts = [o for o in np.split(first[order], np.flatnonzero(np.diff(bucket[order])) + 1) if len(o)]
-            pairs = [pack(planes(doc[o], 8) + planes(grams[o].view(np.int64), 5)) for o in parts]
+            pairs = [pack(planes(doc[o], 8) + planes(grams[o].view(np.int64), 5) + planes(segments[o], 4)) for o in parts]
             yield column_batch(
                 bucket=np.append(np.unique(bucket), len(text) % buckets), settled=[False] * len(pairs) + [True], pairs=pa.array([*pairs, pack(settled)], pa.binary())
             )
@@ -252,14 +293,14 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
         def pairs(data):
             data = unpack(data)
-            at = len(data) // 13 * 8
-            return np.stack([from_planes(data[:at], 8), from_planes(data[at:], 5)], 1)
+            n = len(data) // 17
+            return np.stack([from_planes(data[: 8 * n], 8), from_planes(data[8 * n : 13 * n], 5), from_planes(data[13 * n :], 4)], 1)
 
         def rows(found):
-            return column_batch(doc_id=found[:, 0], gram=found[:, 1].astype(np.int32))
+            return column_batch(doc_id=found[:, 0], gram=found[:, 1].astype(np.int32), segments=found[:, 2])
 
         def met():
-            found = np.concatenate([np.zeros((0, 2), np.int64), *waiting])
+            found = np.concatenate([np.zeros((0, 3), np.int64), *waiting])
             return rows(found[in_several(found[:, 1], found[:, 0])])
 
         for batch in batches:
@@ -274,12 +315,14 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         yield met()
 
     dealt = docs.mapInArrow(deal, "bucket long, settled boolean, pairs binary").repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(meet, "doc_id long, gram int").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
+    shared = dealt.mapInArrow(meet, "doc_id long, gram int, segments long")
+    crowded = shared.where("segments > 0").groupBy("gram").agg(F.sum("segments").alias("n")).where(F.col("n") > CROWD).select("gram", F.col("gram").alias("crowded"))
+    marked = shared.select("doc_id", "gram").join(F.broadcast(crowded), "gram", "left")
+    return marked.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("crowded").alias("crowded"))
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, start, end of the bytes of `docs` covered by `length` bytes that also start in a smaller doc_id."""
-    buckets = BUCKETS * max(docs.rdd.getNumPartitions(), 1)
+def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """bucket and packed segments that may repeat, or spans (doc_id, start, end) that repeat for sure."""
 
     def cut(batches):
         import zstandard
@@ -291,6 +334,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             shared = np.unique(rows.column(2).flatten().to_numpy())
             some = np.isin(gram.astype(np.uint32).view(np.int32), shared)
             starts, windows, anchor, gram = starts[some], windows[some], anchor[some], gram[some]
+            crowded = np.isin(gram.astype(np.uint32).view(np.int32), np.unique(rows.column(3).flatten().to_numpy()))
+            if crowded.any():
+                starts, windows, anchor, gram = cut_crowded(text, length, crowded, starts, windows, anchor, gram)
             owner = np.searchsorted(offsets, starts, "right") - 1
             doc, data = ids[owner], text.tobytes()
             pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + windows + length - 1).tolist())]
@@ -314,6 +360,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 segments=pa.array([*packed, None], pa.binary()), spans=pa.array([*[None] * len(packed), spans.tobytes()], pa.binary()),
             )
 
+    marked = docs.join(shared_grams(docs, length, buckets), "doc_id", "left")
+    return marked.mapInArrow(cut, "bucket long, segments binary, spans binary")
+
+
+def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """doc_id, start, end of the bytes of `docs` covered by `length` bytes that also start in a smaller doc_id."""
+
     def search(batches):
         import zstandard
 
@@ -344,8 +397,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         index()
         yield rows(levels.spans())
 
-    marked = docs.join(shared_grams(docs, length, buckets), "doc_id", "left")
-    pieces = marked.mapInArrow(cut, "bucket long, segments binary, spans binary")
+    pieces = dealt_segments(docs, length, BUCKETS * max(docs.rdd.getNumPartitions(), 1))
     return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "doc_id long, start long, end long")
 
 

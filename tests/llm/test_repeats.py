@@ -1,8 +1,10 @@
 """Removed repeats against all windows of all documents."""
 
 import random
+from collections import Counter
 
 import pytest
+import zstandard
 
 from quire.llm import repeats
 from quire.llm.repeats import remove_repeats
@@ -26,9 +28,10 @@ def plain(rows, length):
     return out
 
 
-@pytest.mark.parametrize("batch", [2 << 20, 3000])
-def test_same_as_all_windows(spark, monkeypatch, batch):
+@pytest.mark.parametrize("batch, crowd", [(2 << 20, 1 << 18), (3000, 1 << 18), (3000, 3), (3000, 0)])
+def test_same_as_all_windows(spark, monkeypatch, batch, crowd):
     monkeypatch.setattr(repeats, "BATCH_BYTES", batch)
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     monkeypatch.setattr(repeats, "PIECE_BYTES", 20_000)
     r = random.Random(6)
     word = lambda: "".join(r.choice("abé ") for _ in range(r.randrange(1, 9)))
@@ -48,3 +51,18 @@ def test_null_identifier_and_no_documents(spark):
     docs = spark.createDataFrame([(None, "ab" * 40), (3, "ab" * 40)], "doc_id long, text string")
     assert {x.doc_id: len(x.kept) for x in remove_repeats(docs).collect()} == {None: 0, 3: 80}
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
+    r = random.Random(8)
+    other = lambda: "".join(r.choice("abcdefghijklmnop") for _ in range(200))
+    docs = spark.createDataFrame([(i, other() + "A phrase of many documents, never the same." + other()) for i in range(600)], "doc_id long, text string").repartition(4)
+
+    def largest(crowd):
+        monkeypatch.setattr(repeats, "CROWD", crowd)
+        sizes = Counter()
+        for x in repeats.dealt_segments(docs, 50, 64).where("segments is not null").collect():
+            sizes[x.bucket] += int(repeats.Segments.unpacked(zstandard.ZstdDecompressor().decompress(bytes(x.segments))).windows.sum())
+        return max(sizes.values())
+
+    assert largest(100) < largest(1 << 18) / 4
