@@ -175,10 +175,13 @@ def embedding_links(vectors: DataFrame, least: float) -> DataFrame:
     checkpoint_dir(spark)
     vectors = vectors.select("vec_id", "embedding", "label")
     entries = distinct_vectors(vectors).checkpoint()
-    n = entries.count()
-    chosen = entries.where(F.pmod(F.xxhash64("entry"), F.lit(1 << 20)) < min(1.0, SAMPLE / max(n, 1)) * (1 << 20))
+    # Every length has the same share of the sample, and the codes are as wide as the longest vector of all.
+    lengths = entries.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n")).checkpoint()
+    several, width = lengths.agg(F.count("*"), F.max("width")).first()
+    share = F.lit(SAMPLE / max(several, 1)) / F.col("n") * (1 << 20)
+    chosen = entries.join(F.broadcast(lengths), F.size("embedding") == F.col("width")).where(F.pmod(F.xxhash64("entry"), F.lit(1 << 20)) < share)
     sample = chosen.select(F.col("embedding").cast("array<double>")).toArrow().column(0).combine_chunks()
-    codes = learn_codes(unit_vectors(sample))
+    codes = learn_codes(unit_vectors(sample, width))
     pieces = linked_entries(in_buckets(entries, codes), least)
     pieces = pieces.groupBy("entry", "tied").agg(F.sum("links").alias("links")).checkpoint()
     components = connected_components(pieces.select(F.col("entry").alias("a"), F.col("tied").alias("b")))

@@ -58,5 +58,16 @@ def test_recall_at_the_threshold(spark):
     assert sum(got.values()) >= 0.9 * sum(map(len, links.values())) > 0
 
 
+def test_longer_vectors_outside_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(op, "SAMPLE", 10)
+    r = np.random.default_rng(9)
+    rows = [(i, r.normal(size=8).tolist(), 1) for i in range(400)]
+    long = r.normal(size=80)
+    rows += [(400 + i, (long * (i + 1)).tolist(), 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = {x.vec_id: (x.n_links, x.component_id) for x in op.embedding_links(docs, 0.999).collect()}
+    assert {got[i] for i in range(400, 440)} == {(39, 400)}
+
+
 def test_no_vectors(spark):
     assert op.embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.93).collect() == []
