@@ -118,6 +118,16 @@ def hits(filters: Filters, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.add.reduceat(bits, first[:-1], axis=0, dtype=np.int64) if len(first) > 1 else np.zeros((0, len(filters.languages)), np.int64)
 
 
+def lettered(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts hold a letter."""
+    letters = np.concatenate([[0], np.cumsum(WORD[lower_ascii(text)] & (text < 128))])
+    found = np.diff(letters[offsets]) > 0
+    # Bytes beyond ASCII need not be letters: look again at texts without an ASCII one.
+    for d in np.flatnonzero(~found):
+        found[d] = any(map(str.isalpha, text[offsets[d] : offsets[d + 1]].tobytes().decode()))
+    return found
+
+
 def judge(filters: Filters, text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(number of the language, score) of each text; the number after the last language stands for none."""
     n, none = len(offsets) - 1, len(filters.languages)
@@ -132,11 +142,7 @@ def judge(filters: Filters, text: np.ndarray, offsets: np.ndarray) -> tuple[np.n
         score[:, :-1] = (score[:, :-1] / np.maximum(score[:, -1:], 1) - filters.chance) / (1 - filters.chance)
     score[:, -1] = -1
     best = score.argmax(1)
-    # Bytes beyond ASCII need not be letters: look again at texts without an ASCII one.
-    letters = np.concatenate([[0], np.cumsum(WORD[lower_ascii(text)] & (text < 128))])
-    for d in np.flatnonzero(np.diff(letters[offsets]) == 0):
-        if not any(map(str.isalpha, text[offsets[d] : offsets[d + 1]].tobytes().decode())):
-            best[d] = none
+    best[~lettered(text, offsets)] = none
     return best, np.clip(score[np.arange(n), best], 0, 1)
 
 
@@ -159,10 +165,14 @@ def predict(docs: DataFrame, filters: Filters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: Filters) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose string column text is in some language."""
+    """The rows of `docs`, with all their columns, whose string column text is in some language.
+
+    When no language was learned, these are all texts that hold a letter.
+    """
 
     def run(batches):
         for rows, text, offsets in text_slices(batches):
-            yield rows.filter(pa.array(judge(filters, text, offsets)[0] < len(filters.languages)))
+            known = judge(filters, text, offsets)[0] < len(filters.languages) if filters.languages else lettered(text, offsets)
+            yield rows.filter(pa.array(known))
 
     return docs.mapInArrow(run, docs.schema)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quire.llm import jobs
-from quire.llm.language import fit, gram_slots, hashed_grams, hits, predict
+from quire.llm.language import fit, gram_slots, hashed_grams, hits, keep_identified, predict
 
 
 def test_held_out_accuracy(spark):
@@ -35,3 +35,8 @@ def test_filters_never_miss_a_learned_gram(spark):
     filters = fit(docs)
     hashes, first = hashed_grams([b"alpha", b"beta"])
     assert (hits(filters, hashes, first) == np.diff(first)[:, None]).all() and len(gram_slots(hashes)) == 2
+
+
+def test_texts_stay_when_no_language_was_learned(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, None, None), (3, "12 … 3!", None), (4, "", None), (5, "éß", None)], "doc_id long, text string, lang string")
+    assert sorted(x.doc_id for x in keep_identified(docs, fit(docs)).collect()) == [1, 5]
