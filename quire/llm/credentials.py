@@ -78,8 +78,9 @@ def needed_strings(pattern: str) -> list[set[str]]:
         if op is sre.IN and all(o is sre.LITERAL for o, _ in value):
             return {chr(v).lower() for _, v in value}
         if op is sre.MAX_REPEAT and value[1] <= 2:
-            one = exact(value[2])
-            return None if one is None else {s * n for s in one for n in range(value[0], value[1] + 1)}
+            # Each time may match another of the strings.
+            times = [exact([item for _ in range(n) for item in value[2]]) for n in range(value[0], value[1] + 1)]
+            return None if None in times else set().union(*times)
         return None
 
     open_ = {""}
