@@ -160,6 +160,7 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, templates: dic
     vocabulary = {w.encode(): i for i, w in enumerate(dict.fromkeys(w for t in lists for w in t))}
     coded = [[vocabulary[w.encode()] for w in t] for t in lists]
     labels, sizes = [*names.values(), *templates], [len(t) for t in lists]
+    shortest = min([MIN_RUN, *sizes[: len(names)]])
 
     def run(batches):
         automaton = Automaton(coded, len(names))
@@ -168,13 +169,13 @@ def scan_licenses(docs: DataFrame, names: dict[str, str] = NAMES, templates: dic
             starts, ends, first = words(text, offsets, WORD)
             values, codes = distinct(text, starts, ends)
             tokens = np.array([vocabulary.get(v, -1) for v in values] + [-1])[codes]
-            # Only runs of two or more known words can hold anything.
+            # Only runs of as many known words as the shortest name can hold anything.
             known = tokens >= 0
             begins = np.zeros(len(tokens) + 1, bool)
             begins[first] = True
             opening = np.flatnonzero(known & ~np.concatenate([[False], known[:-1] & ~begins[1:-1]]))
             closing = np.flatnonzero(known & ~np.concatenate([known[1:] & ~begins[1:-1], [False]])) + 1
-            long = closing - opening > 1
+            long = closing - opening >= shortest
             docs_of = np.searchsorted(first, opening[long], "right") - 1
             found_names: list = [[] for _ in range(len(rows))]
             found_runs: list = [[] for _ in range(len(rows))]

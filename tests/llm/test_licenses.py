@@ -30,6 +30,12 @@ def test_names_and_passages(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_name_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "xyzzy Unlicense plugh"), (2, "unlicense"), (3, "xyzzy")], "doc_id long, text string")
+    rows = scan_licenses(docs, names={"unlicense": "Unlicense", "mit license": "MIT"}).collect()
+    assert {x.doc_id: [tuple(n) for n in x.names] for x in rows} == {1: [("Unlicense", 1)], 2: [("Unlicense", 0)], 3: []}
+
+
 def test_automaton_finds_every_run():
     r = random.Random(8)
     lists = [[r.randrange(3) for _ in range(n)] for n in (2, 3, 40, 40)]
