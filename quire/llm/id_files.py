@@ -18,7 +18,7 @@ from quire.llm.buffers import binary_array, column_batch, ranges, text_slices
 from quire.llm.packing import with_end
 from quire.llm.tokens import kept_in_worker, library_encoder
 
-RARE = 16384  # a pair found less often than once in so many ids of a shard gets no rule
+FEWEST = 3  # a rule holds two symbols, so a pair found only twice saves nothing
 SHARE = 32  # one pass replaces every pair found at least 1/SHARE as often as the commonest
 SLOT_BITS = 18
 SHARD_BYTES = 4 << 20  # text in a shard, about
@@ -33,14 +33,13 @@ def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
 
 
-def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """(first_rule, rules, expands, symbols): a grammar whose symbols expand to ids.
 
     Symbol first_rule + i stands for the pair rules[i] and for expands[i] ids.
     In a pass, of two overlapping pairs the commoner is replaced, and in a run of
     one symbol every other pair.
     """
-    min_count = max(3, len(ids) // rare)
     seq = ids.astype(np.uint32)
     first = int(seq.max()) + 1 if len(seq) else 1
     rules, expands, n_rules = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)], 0
@@ -48,7 +47,7 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
         # A pair is at most as frequent as its slot, so only pairs in full slots need an exact count.
         slots = _slot(seq[:-1], seq[1:])
         full = np.bincount(slots, minlength=1 << SLOT_BITS)
-        often = np.flatnonzero((full >= max(min_count, int(full.max()) // SHARE))[slots])
+        often = np.flatnonzero((full >= max(FEWEST, int(full.max()) // SHARE))[slots])
         if not len(often):
             break
         # Half the bytes to sort while two symbols fit in one word.
@@ -57,9 +56,9 @@ def compress(ids: np.ndarray, rare: int = RARE) -> tuple[int, np.ndarray, np.nda
         at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.diff(np.append(at, len(keys)))
         most = int(counts.max())
-        if most < min_count:
+        if most < FEWEST:
             break
-        found = np.flatnonzero(counts >= max(min_count, most // SHARE))
+        found = np.flatnonzero(counts >= max(FEWEST, most // SHARE))
         found = found[np.argsort(-counts[found], kind="stable")]
         pairs = np.stack([keys[at[found]] >> word(half), keys[at[found]] & word((1 << half) - 1)], 1).astype(np.uint32)
         # One pair a slot; a commoner pair in the same slot goes first, the other in a later pass.
