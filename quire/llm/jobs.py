@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import credentials, fingerprints, hamming_tables, id_files, language, licenses, packing, pair_index, radix_tries, repeats
+from quire.llm import (
+    centroids, credentials, divergence, fingerprints, hamming_tables, id_files, language, licenses, packing, pair_index, quality, radix_tries, repeats,
+)
 from quire.session import checkpoint_dir
 from quire.sources.tables import load
 
@@ -105,3 +107,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source of a language differs from the others, and its ten most typical terms."""
+    found = divergence.source_divergence(load(spark, tables_dir, "documents"), fewest=10, top=10)
+    return found.select("lang", "source", "part", "item", "value", "rank")
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and centroid digest of every embedding with 64 finite components."""
+    found = centroids.centroid_clusters(load(spark, tables_dir, "embeddings"), k=8, rounds=10, dims=64, scale=1024, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from good documents that are not held out and from unlabelled text."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = load(spark, tables_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct().withColumn("good", F.lit(True))
+    model = quality.fit(docs.where(~held_out("doc_id")).join(labels, "doc_id", "left"), F.col("good"))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
