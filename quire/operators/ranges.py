@@ -65,3 +65,18 @@ def with_next(df: DataFrame, keys: list[str], order: list[str], columns: list[st
     local = parts.withColumn(out, F.lead(row).over(Window.partitionBy(*keys, "_part").orderBy(*order)))
     joined = local.join(F.broadcast(later.where(F.col("_later").isNotNull())), [*keys, "_part"], "left")
     return joined.select(*df.columns, F.coalesce(out, "_later").alias(out))
+
+
+def as_of(df: DataFrame, events: DataFrame, keys: list[str], at: str, value: str) -> DataFrame:
+    """Add `value`: the greatest value of the events (keys, at, value) of the same keys up to `at`, null if there is none yet.
+
+    Both tables are merged in the order of `at`, and the greatest value so far
+    is carried on. An event at the very moment of a row counts for it.
+    """
+    rows = df.withColumn(value, F.lit(None).cast(events.schema[value].dataType)).withColumn("_row", F.lit(True))
+    merged = rows.unionByName(events.select(*keys, at, value), allowMissingColumns=True)
+    parts = in_ranges(merged, keys, [at])
+    before = from_earlier_parts(parts, keys, F.max(value), F.max)
+    so_far = F.max(value).over(Window.partitionBy(*keys, "_part").orderBy(at))
+    joined = parts.withColumn("_so_far", so_far).where("_row").join(before, [*keys, "_part"], "left")
+    return joined.select(*df.columns, F.greatest("_so_far", "_before").alias(value))

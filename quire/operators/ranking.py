@@ -33,6 +33,12 @@ def ranked_index(docs: DataFrame) -> DataFrame:
     return rank_scores(scores).select(*RANKED_COLUMNS)
 
 
+def top_documents(scores: DataFrame) -> DataFrame:
+    """term, doc_path: the document that rank_scores puts first, found without ranking the others."""
+    order = F.struct(-F.col("tfidf"), -F.col("tf"), "doc_path")
+    return scores.groupBy("term").agg(F.min_by("doc_path", order).alias("doc_path"))
+
+
 def store_ranked_index(ranked: DataFrame, path: str) -> None:
     """Store the ranked index sorted by term, then rank.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import trim_white_space
-from quire.operators import counts, index, lines, ranking, terms
+from quire.operators import character_pairs, counts, index, lines, ranking, terms
 from quire.operators import files as files_ops
 from quire.session import materialize
 from quire.sources import corpus, sinks
@@ -115,6 +115,11 @@ def stopword_field_postings(spark: SparkSession, tables_dir: str, list_name: str
     return index.remove_stop_words(index.full_text_line_index(documents(spark, tables_dir)), stops)
 
 
+def character_pair_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of every two neighbouring characters of scripts written without spaces."""
+    return character_pairs.character_pair_index(documents(spark, tables_dir))
+
+
 def corpus_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: documents, quarantined, lines, letter tokens, vocabulary, characters."""
     files = load(spark, tables_dir, "corpus_files")

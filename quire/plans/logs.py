@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import logs as ops
 from quire.operators import search as search_ops
-from quire.operators import suggest, terms
+from quire.operators import suggest, terms, visits
 from quire.plans.corpus import documents
 from quire.sources import search_log, sinks
 from quire.sources.tables import load
@@ -79,6 +79,27 @@ def query_did_you_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggest.did_you_mean(unmatched, dfreq)
 
 
+def search_log_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, queries and mean latency by day, client and outcome, at every level."""
+    return ops.search_log_totals(_requests(spark, tables_dir), _terms(spark, tables_dir))
+
+
+def search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's visits, and whether they ended with an answer."""
+    return visits.search_sessions(_requests(spark, tables_dir), _terms(spark, tables_dir))
+
+
+def search_load_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most searches and most clients at work at once, per day."""
+    return visits.search_load_daily(_requests(spark, tables_dir))
+
+
+def search_time_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version of its best document that each answered search could reach when it ran."""
+    files = load(spark, tables_dir, "corpus_files")
+    return visits.search_time_versions(_requests(spark, tables_dir), terms.tfidf_scores(documents(spark, tables_dir)), files)
+
+
 def store_search_log(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the deduplicated log and the quarantine of rejected requests."""
     reqs = _requests(spark, tables_dir)
