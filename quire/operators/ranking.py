@@ -10,16 +10,21 @@ from quire.operators.terms import n_documents, score_counts, term_counts, tfidf_
 from quire.session import materialize
 
 RANKED_COLUMNS = ["term", "rank", "doc_path", "doc_name", "tf", "tfidf"]
+COMMON = 1_000_000  # documents of one term that a task ranks at most
 EQUAL = 1e-12  # scores that differ by no more than this share count as equal
 
 
 def rank_scores(scores: DataFrame) -> DataFrame:
     """Add rank within each term: tfidf desc, then tf desc, then doc_path.
 
-    Zero scores stay and are ranked, so each term's ranks run 1..df. A term of
-    any number of documents is ranked by as many tasks as its rows need.
+    Zero scores stay and are ranked, so each term's ranks run 1..df. The
+    documents of most terms fit one task; those of terms in more than
+    COMMON documents are dealt out in ranges.
     """
-    return number_within(scores, ["term"], [F.desc("tfidf"), F.desc("tf"), F.asc("doc_path")])
+    order = [F.desc("tfidf"), F.desc("tf"), F.asc("doc_path")]
+    number = F.row_number().over(Window.partitionBy("term").orderBy(*order)).cast("bigint")
+    common = number_within(scores.where(F.col("df") > COMMON), ["term"], order)
+    return scores.where(F.col("df") <= COMMON).withColumn("rank", number).unionByName(common)
 
 
 def ranked_index(docs: DataFrame) -> DataFrame:
@@ -28,9 +33,7 @@ def ranked_index(docs: DataFrame) -> DataFrame:
     Term counts are computed once, since document frequency, scores and the
     ranges of the ranking all read them.
     """
-    counts = materialize(term_counts(docs))
-    scores = score_counts(counts, n_documents(docs)).select("term", "doc_path", "doc_name", "tf", "tfidf")
-    return rank_scores(scores).select(*RANKED_COLUMNS)
+    return rank_scores(score_counts(materialize(term_counts(docs)), n_documents(docs))).select(*RANKED_COLUMNS)
 
 
 def top_documents(scores: DataFrame) -> DataFrame:
