@@ -42,6 +42,7 @@ def check(found, want, page, size):
 
 def test_pages_hold_every_match_once(spark, monkeypatch):
     monkeypatch.setattr(any_word, "BLOCK", 3)
+    monkeypatch.setattr(any_word, "HEAD", 2)
     docs = spark.createDataFrame(corpus(n=60, length=6), SCHEMA)
     ranked = ranking.ranked_index(docs)
     queries = ["alpha beta", "BETA alpha", "mu", "mu eta gamma zzz", "nowhere", "12 ..."]
@@ -56,7 +57,11 @@ def test_blocks_out_of_reach_are_not_read(spark):
     docs = spark.createDataFrame([(f"/c/a/f/{i:04d}", f"{i:04d}", t) for i, t in enumerate(texts)], SCHEMA)
     ranked = ranking.ranked_index(docs)
     reach = {r.term: r.depth for r in any_word.blocks_in_reach(any_word.asked_words(asked(spark, "rare often")), ranked, 10).collect()}
-    assert reach["rare"] >= 12 and reach.get("often", 0) <= any_word.BLOCK
+    assert reach["rare"] >= 12 and reach["often"] <= any_word.HEAD
+    # With fewer good documents than the page holds, only the best of the others fill it.
+    few = ranked.where("term != 'rare' or rank <= 4")
+    reach = {r.term: r.depth for r in any_word.blocks_in_reach(any_word.asked_words(asked(spark, "rare often")), few, 10).collect()}
+    assert reach["often"] < 450
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
