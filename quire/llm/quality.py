@@ -139,7 +139,8 @@ def fit(docs: DataFrame, good: Column, sample_docs: int = SAMPLE_DOCS) -> Model
     if not n_good:
         return None
     below = lambda total: F.col("at") < min(1.0, sample_docs / total) * (1 << 20)
-    sample = rows.select("text", (F.col("good") & below(n_good)).alias("good"), below(n).alias("mixed")).where(F.col("good") | F.col("mixed"))
+    # This condition needs doc_id alone, so it is met before `docs` joins or moves any text.
+    sample = rows.where(below(n_good)).select("text", (F.col("good") & below(n_good)).alias("good"), below(n).alias("mixed")).where(F.col("good") | F.col("mixed"))
 
     def run(batches):
         for part, text, offsets in text_slices(batches):
