@@ -43,6 +43,7 @@ class Segments(NamedTuple):
     """Runs of windows with their text end to end."""
 
     doc: np.ndarray
+    version: np.ndarray  # tells the texts of one doc_id apart
     place: np.ndarray  # of the first window in its document
     windows: np.ndarray
     anchor: np.ndarray  # where the shared gram stands in the first window
@@ -64,7 +65,7 @@ class Segments(NamedTuple):
         return cls(*found, np.frombuffer(data, np.uint8, offset=at))
 
 
-FIELDS = ("<i8", "<u4", "<u4", "u1", "u1")
+FIELDS = ("<i8", "<i8", "<u4", "<u4", "u1", "u1")
 
 
 def words_at(text: np.ndarray, order: str = "<") -> np.ndarray:
@@ -142,6 +143,11 @@ def joined(starts: np.ndarray, ends: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return np.stack([doc[first], starts[first], np.maximum.reduceat(ends, first)], 1).astype(np.int64)
 
 
+def of_rows(spans: np.ndarray, doc: np.ndarray, version: np.ndarray) -> np.ndarray:
+    """(doc, version, start, end) of spans that name their row by its number."""
+    return np.column_stack([doc[spans[:, 0]], version[spans[:, 0]], spans[:, 1:]])
+
+
 def equal_windows(text: np.ndarray, at: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(order, firsts): the windows that equal another, group by group, and where the groups start.
 
@@ -195,10 +201,10 @@ class Levels:
         self.levels.append(level)
 
     def spans(self) -> np.ndarray:
-        """(doc, start, end) of all that stands in a smaller document too."""
+        """(doc, version, start, end) of all that stands in a smaller document too."""
         while len(self.levels) > 1:
             self.levels.append(self.scan([self.levels.pop(), self.levels.pop()]))
-        return np.concatenate([np.zeros((0, 3), np.int64), *self.found])
+        return np.concatenate([np.zeros((0, 4), np.int64), *self.found])
 
     def scan(self, parts: list[Segments]) -> Segments:
         """Merge levels, note what repeats, and keep the segments that no smaller documents hold."""
@@ -221,12 +227,10 @@ class Levels:
         held = np.bincount(owner[covered], minlength=len(sizes))
         start = at[covered] - begin[owner[covered]] + all_.place[owner[covered]]
         # Windows of one segment in order; a segment's number keeps its spans apart from the next one's.
-        spans = joined(start, start + self.length, owner[covered])
-        spans[:, 0] = all_.doc[spans[:, 0]]
-        self.found.append(spans)
+        self.found.append(of_rows(joined(start, start + self.length, owner[covered]), all_.doc, all_.version))
         stay = held < all_.windows
         text = all_.text if stay.all() else all_.text[np.repeat(stay, sizes)]
-        return Segments(*(x[stay] for x in all_[:4]), text)
+        return Segments(*(x[stay] for x in all_[:-1]), text)
 
 
 def buckets_of(grams: np.ndarray, buckets: int) -> np.ndarray:
@@ -255,7 +259,7 @@ def in_several(grams: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """doc_id, grams and crowded: hashes of the segments' grams that stand in another document too.
+    """doc_id, version, grams and crowded: hashes of the segments' grams that stand in another document too.
 
     `crowded` are those with more than CROWD different segments.
     """
@@ -266,9 +270,10 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=1).compress
         for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
             starts, windows, _, grams = cut_segments(text, offsets, length)
-            doc = rows.column(0).to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
-            known = in_several(grams, doc)
-            settled = planes(doc[known], 8) + planes(grams[known].view(np.int64), 5) + planes(np.zeros(int(known.sum()), np.int64), 4)
+            owner = np.searchsorted(offsets, starts, "right") - 1
+            doc, version = (rows.column(i).to_numpy()[owner] for i in (0, 1))
+            known = in_several(grams, owner)
+            settled = planes(doc[known], 8) + planes(version[known], 8) + planes(grams[known].view(np.int64), 5) + planes(np.zeros(int(known.sum()), np.int64), 4)
             # Segments count as different by their first and last window.
             ends = window_hashes(text, starts, length) ^ window_hashes(text, starts + windows - 1, length) * MIX if len(starts) else grams
             _, different = np.unique(grams ^ ends * MIX, return_index=True)
@@ -280,7 +285,7 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             bucket = buckets_of(grams[first], buckets)
             order = np.argsort(bucket, kind="stable")
             parts = [o for o in np.split(first[order], np.flatnonzero(np.diff(bucket[order])) + 1) if len(o)]
-            pairs = [pack(planes(doc[o], 8) + planes(grams[o].view(np.int64), 5) + planes(segments[o], 4)) for o in parts]
+            pairs = [pack(planes(doc[o], 8) + planes(version[o], 8) + planes(grams[o].view(np.int64), 5) + planes(segments[o], 4)) for o in parts]
             yield column_batch(
                 bucket=np.append(np.unique(bucket), len(text) % buckets), settled=[False] * len(pairs) + [True], pairs=pa.array([*pairs, pack(settled)], pa.binary())
             )
@@ -293,15 +298,16 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
         def pairs(data):
             data = unpack(data)
-            n = len(data) // 17
-            return np.stack([from_planes(data[: 8 * n], 8), from_planes(data[8 * n : 13 * n], 5), from_planes(data[13 * n :], 4)], 1)
+            n = len(data) // 25
+            ends = zip((0, 8, 16, 21), (8, 8, 5, 4))
+            return np.stack([from_planes(data[a * n : (a + width) * n], width) for a, width in ends], 1)
 
         def rows(found):
-            return column_batch(doc_id=found[:, 0], gram=found[:, 1].astype(np.int32), segments=found[:, 2])
+            return column_batch(doc_id=found[:, 0], version=found[:, 1], gram=found[:, 2].astype(np.int32), segments=found[:, 3])
 
         def met():
-            found = np.concatenate([np.zeros((0, 3), np.int64), *waiting])
-            return rows(found[in_several(found[:, 1], found[:, 0])])
+            found = np.concatenate([np.zeros((0, 4), np.int64), *waiting])
+            return rows(found[in_several(found[:, 2], found[:, 0])])
 
         for batch in batches:
             for own, settled, data in zip(*(c.to_pylist() for c in batch.columns)):
@@ -315,26 +321,26 @@ def shared_grams(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         yield met()
 
     dealt = docs.mapInArrow(deal, "bucket long, settled boolean, pairs binary").repartition("bucket").sortWithinPartitions("bucket")
-    shared = dealt.mapInArrow(meet, "doc_id long, gram int, segments long")
+    shared = dealt.mapInArrow(meet, "doc_id long, version long, gram int, segments long")
     crowded = shared.where("segments > 0").groupBy("gram").agg(F.sum("segments").alias("n")).where(F.col("n") > CROWD).select("gram", F.col("gram").alias("crowded"))
-    marked = shared.select("doc_id", "gram").join(F.broadcast(crowded), "gram", "left")
-    return marked.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("crowded").alias("crowded"))
+    marked = shared.select("doc_id", "version", "gram").join(F.broadcast(crowded), "gram", "left")
+    return marked.groupBy("doc_id", "version").agg(F.collect_list("gram").alias("grams"), F.collect_list("crowded").alias("crowded"))
 
 
 def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """bucket and packed segments that may repeat, or spans (doc_id, start, end) that repeat for sure."""
+    """bucket and packed segments that may repeat, or spans (doc_id, version, start, end) that repeat for sure."""
 
     def cut(batches):
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=1).compress
         for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
-            ids = rows.column(0).to_numpy()
+            ids, versions = (rows.column(i).to_numpy() for i in (0, 1))
             starts, windows, anchor, gram = cut_segments(text, offsets, length)
-            shared = np.unique(rows.column(2).flatten().to_numpy())
+            shared = np.unique(rows.column(3).flatten().to_numpy())
             some = np.isin(gram.astype(np.uint32).view(np.int32), shared)
             starts, windows, anchor, gram = starts[some], windows[some], anchor[some], gram[some]
-            crowded = np.isin(gram.astype(np.uint32).view(np.int32), np.unique(rows.column(3).flatten().to_numpy()))
+            crowded = np.isin(gram.astype(np.uint32).view(np.int32), np.unique(rows.column(4).flatten().to_numpy()))
             if crowded.any():
                 starts, windows, anchor, gram = cut_crowded(text, length, crowded, starts, windows, anchor, gram)
             owner = np.searchsorted(offsets, starts, "right") - 1
@@ -345,13 +351,13 @@ def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             np.minimum.at(least, coded, doc)
             known = doc > least[coded]
             place = starts - offsets[owner]
-            spans = joined(place[known], (place + windows + length - 1)[known], doc[known])
+            spans = of_rows(joined(place[known], (place + windows + length - 1)[known], owner[known]), ids, versions)
             bucket = buckets_of(gram, buckets)
             order = np.flatnonzero(~known)
             order = order[np.argsort(bucket[order], kind="stable")]
             firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
             packed = [
-                pack(Segments(doc[o], place[o], windows[o], anchor[o], np.frombuffer(b"".join([pieces[i] for i in o.tolist()]), np.uint8)).packed())
+                pack(Segments(doc[o], versions[owner[o]], place[o], windows[o], anchor[o], np.frombuffer(b"".join([pieces[i] for i in o.tolist()]), np.uint8)).packed())
                 for o in np.split(order, firsts[1:])
                 if len(o)
             ]
@@ -360,12 +366,12 @@ def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 segments=pa.array([*packed, None], pa.binary()), spans=pa.array([*[None] * len(packed), spans.tobytes()], pa.binary()),
             )
 
-    marked = docs.join(shared_grams(docs, length, buckets), "doc_id", "left")
+    marked = docs.join(shared_grams(docs, length, buckets), ["doc_id", "version"], "left")
     return marked.mapInArrow(cut, "bucket long, segments binary, spans binary")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, start, end of the bytes of `docs` covered by `length` bytes that also start in a smaller doc_id."""
+    """doc_id, version, start, end of the bytes of `docs` covered by `length` bytes that also start in a smaller doc_id."""
 
     def search(batches):
         import zstandard
@@ -378,12 +384,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 levels.add(Segments(*(np.concatenate(x) for x in zip(*waiting))))
 
         def rows(spans):
-            return column_batch(doc_id=spans[:, 0], start=spans[:, 1], end=spans[:, 2])
+            return column_batch(doc_id=spans[:, 0], version=spans[:, 1], start=spans[:, 2], end=spans[:, 3])
 
         for batch in batches:
             for own, segments, spans in zip(*(batch.column(i) for i in range(3))):
                 if spans.is_valid:
-                    yield rows(np.frombuffer(spans.as_py(), np.int64).reshape(-1, 3))
+                    yield rows(np.frombuffer(spans.as_py(), np.int64).reshape(-1, 4))
                     continue
                 if own.as_py() != bucket:
                     index()
@@ -398,7 +404,19 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         yield rows(levels.spans())
 
     pieces = dealt_segments(docs, length, BUCKETS * max(docs.rdd.getNumPartitions(), 1))
-    return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "doc_id long, start long, end long")
+    return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(search, "doc_id long, version long, start long, end long")
+
+
+def with_versions(docs: DataFrame) -> DataFrame:
+    """doc_id, version, text: rows that share a doc_id differ in version where they differ in text.
+
+    A null doc_id becomes NO_ID. Where identifiers are unique, version is zero: it costs nothing to shuffle.
+    """
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string"))
+    unnamed = F.col("doc_id") == NO_ID
+    most = rows.where(~unnamed).groupBy("doc_id").count().agg(F.max("count")).first()[0]
+    own = F.xxhash64("text")
+    return rows.select("doc_id", (own if (most or 0) > 1 else F.when(unnamed, own).otherwise(0)).alias("version"), "text")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -407,16 +425,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     A byte goes if `length` bytes that cover it also start in a document with a
     smaller doc_id; all documents are judged as they came. Returns doc_id,
     n_bytes, spans (start, end of each removed run) and kept (binary). Null texts
-    count as empty; a null doc_id is larger than any other. Rows that repeat a
-    doc_id are taken for the same document and must repeat its text.
+    count as empty; a null doc_id is larger than any other. Rows that share a
+    doc_id, or have none, lose nothing to each other; each is cut for itself.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string"))
-    spans = repeated_spans(rows, length).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    rows = with_versions(docs)
+    spans = repeated_spans(rows, length).groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches):
         for rows, text, offsets in text_slices(batches):
             kept, removed = [], []
-            for d, found in enumerate(rows.column(2)):
+            for d, found in enumerate(rows.column(3)):
                 own = text[offsets[d] : offsets[d + 1]]
                 found = found.values
                 if found is None or not len(found):
@@ -432,5 +450,5 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield column_batch(doc_id=rows.column(0), n_bytes=np.diff(offsets), spans=pa.array(removed, kind), kept=pa.array(kept, pa.binary()))
 
-    found = rows.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    found = rows.join(spans, ["doc_id", "version"], "left").mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -53,6 +53,32 @@ def test_null_identifier_and_no_documents(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("batch", [2 << 20, 3000])
+def test_rows_that_share_an_identifier_or_have_none(spark, monkeypatch, batch):
+    monkeypatch.setattr(repeats, "BATCH_BYTES", batch)
+    monkeypatch.setattr(repeats, "PIECE_BYTES", 5_000)
+    r = random.Random(9)
+    passages = ["".join(r.choice("abcdefgh ") for _ in range(r.randrange(40, 200))) for _ in range(12)]
+    rows = [(r.choice([None, None, *range(20)]), "".join(r.choice(passages) for _ in range(r.randrange(5)))) for _ in range(200)]
+    rows += [(None, "a" * 60), (None, "b" * 900 + "a" * 60), (7, None), (7, "b" * 70)]
+    first = {}
+    order = lambda i: repeats.NO_ID if i is None else i
+    windows = lambda t: [(t or "")[k : k + 50] for k in range(len(t or "") - 49)]
+    for i, t in rows:
+        for w in windows(t):
+            first[w] = min(first.get(w, order(i)), order(i))
+
+    def kept(i, t):
+        gone = {k + j for k, w in enumerate(windows(t)) if first[w] < order(i) for j in range(50)}
+        return "".join(c for k, c in enumerate(t or "") if k not in gone)
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = Counter((x.doc_id, x.n_bytes, bytes(x.kept).decode()) for x in remove_repeats(docs).collect())
+    assert got == Counter((i, len(t or ""), kept(i, t)) for i, t in rows)
+    alone = docs.where("doc_id is null")
+    assert sum(len(x.kept) for x in remove_repeats(alone).collect()) == sum(len(t or "") for i, t in rows if i is None)
+
+
 def test_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
     r = random.Random(8)
     other = lambda: "".join(r.choice("abcdefghijklmnop") for _ in range(200))
@@ -61,7 +87,7 @@ def test_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
     def largest(crowd):
         monkeypatch.setattr(repeats, "CROWD", crowd)
         sizes = Counter()
-        for x in repeats.dealt_segments(docs, 50, 64).where("segments is not null").collect():
+        for x in repeats.dealt_segments(repeats.with_versions(docs), 50, 64).where("segments is not null").collect():
             sizes[x.bucket] += int(repeats.Segments.unpacked(zstandard.ZstdDecompressor().decompress(bytes(x.segments))).windows.sum())
         return max(sizes.values())
 
