@@ -7,8 +7,9 @@ they arrive in batches. A batch gets a suffix array of its windows and joins a
 family of levels in which each is larger than all after it: levels of like size
 are merged, and the scan of a merged array finds windows that stand in several
 documents. What smaller documents hold entirely leaves the index, so a passage
-with many copies is held once. Segments that repeat within one piece of input
-are settled before anything is shuffled.
+with many copies is held once. Segments that repeat within one task's input
+are settled before anything is shuffled, so a passage that a large share of all
+documents holds costs its bucket little more than one segment for each task.
 
 Most text is unique, so a first pass deals out only the grams' hashes. Segments
 are cut for the grams that some other document has too. It also counts the different
@@ -34,6 +35,7 @@ PIECE_BYTES = 2 << 20  # text cut into segments at once
 BATCH_BYTES = 2 << 20  # segments that get a suffix array together
 BUCKETS = 16  # for each partition of the input
 CROWD = 1 << 18  # different segments of one gram that may meet in one bucket, about
+SENT_BYTES = 16 << 20  # different segments that a task remembers having sent
 NO_ID = (1 << 63) - 1  # stands for a null doc_id: larger than any other
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -334,6 +336,7 @@ def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=1).compress
+        sent, size = {}, 0  # the smallest document sent with each segment
         for rows, text, offsets in text_slices(batches, most=PIECE_BYTES):
             ids, versions = (rows.column(i).to_numpy() for i in (0, 1))
             starts, windows, anchor, gram = cut_segments(text, offsets, length)
@@ -346,9 +349,14 @@ def dealt_segments(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             owner = np.searchsorted(offsets, starts, "right") - 1
             doc, data = ids[owner], text.tobytes()
             pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + windows + length - 1).tolist())]
-            coded = pa.array(pieces, pa.binary()).dictionary_encode().indices.to_numpy()
-            least = np.full(len(coded), NO_ID)
+            values = pa.array(pieces, pa.binary()).dictionary_encode()
+            coded, values = values.indices.to_numpy(), values.dictionary.to_pylist()
+            if size > SENT_BYTES:
+                sent, size = {}, 0
+            least = np.fromiter((sent.get(v, NO_ID) for v in values), np.int64, len(values))
             np.minimum.at(least, coded, doc)
+            size += sum(map(len, values))
+            sent.update(zip(values, least.tolist()))
             known = doc > least[coded]
             place = starts - offsets[owner]
             spans = of_rows(joined(place[known], (place + windows + length - 1)[known], owner[known]), ids, versions)

@@ -92,3 +92,14 @@ def test_frequent_phrase_is_spread_over_buckets(spark, monkeypatch):
         return max(sizes.values())
 
     assert largest(100) < largest(1 << 18) / 4
+
+
+def test_common_passage_is_sent_about_once_a_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE_BYTES", 2000)
+    r = random.Random(10)
+    other = lambda: "".join(r.choice("abcdefghijklmnop") for _ in range(200))
+    passage = "A passage that every document holds in full, from its first to its last word, without any change."
+    docs = spark.createDataFrame([(i, other() + passage + other()) for i in range(2000)], "doc_id long, text string").repartition(4)
+    dealt = repeats.dealt_segments(repeats.with_versions(docs), 50, 64).where("segments is not null").collect()
+    texts = [bytes(repeats.Segments.unpacked(zstandard.ZstdDecompressor().decompress(bytes(x.segments))).text) for x in dealt]
+    assert sum(t.count(passage[20:70].encode()) for t in texts) < 200
