@@ -1,9 +1,11 @@
 """Near-copy groups with several copies of a text, and long chains of links."""
 
 import random
+from collections import Counter
 
 import pytest
 
+from quire.operators import near_duplicates
 from quire.operators.components import connected_components
 from quire.operators.near_duplicates import near_duplicate_groups
 
@@ -34,3 +36,35 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
 
 def test_components_of_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
+def test_template_pages_are_compared_in_proportion_to_their_number(spark):
+    r = random.Random(3)
+    word = lambda: "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6))
+    rows = []
+    for family, size in (("a", 250), ("b", 40), ("c", 2)):
+        page = [word() for _ in range(100)]
+        for i in range(size):
+            own = list(page)
+            own[r.randrange(100)] = word()
+            rows.append((f"/{family}/{i:03d}", " ".join(own)))
+    rows += [(f"/d/{i:03d}", " ".join(word() for _ in range(50))) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_path string, text string")
+
+    sets = near_duplicates._hashed_sets(docs)
+    prefixes = near_duplicates._prefixes(sets, 0.8).cache()
+    pivots = near_duplicates._pivot_pairs(prefixes, 0.8).cache()
+    groups = connected_components(near_duplicates._verified(pivots, sets, 0.8))
+    compared = pivots.count() + near_duplicates._pairs_between_groups(prefixes, groups, 0.8).count()
+    assert compared < near_duplicates._all_pairs(prefixes, 0.8).count() / 4
+
+    shingles = {p: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for p, t in rows}
+    group = {p: p for p in shingles}
+    for a in shingles:
+        for b in shingles:
+            if a < b and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {p: new if g == old else g for p, g in group.items()}
+    sizes = Counter(group.values())
+    got = {x.doc_path: (x.group_id, x.group_size) for x in near_duplicate_groups(docs).collect()}
+    assert got == {p: (g, sizes[g]) for p, g in group.items() if sizes[g] > 1}
