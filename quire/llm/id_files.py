@@ -14,13 +14,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.buffers import binary_array, column_batch, ranges, text_slices
+from quire.llm.buffers import binary_array, column_batch, text_slices
 from quire.llm.packing import with_end
 from quire.llm.tokens import kept_in_worker, library_encoder
 
 FEWEST = 3  # a rule holds two symbols, so a pair found only twice saves nothing
-SHARE = 32  # one pass replaces every pair found at least 1/SHARE as often as the commonest
-SLOT_BITS = 18
+SHARE = 8  # each round asks for pairs 1/SHARE as frequent as the round before
+SLOT_BITS = 20  # most bits of a hash slot
 SHARD_BYTES = 4 << 20  # text in a shard, about
 
 SHARD_SCHEMA = (
@@ -29,93 +29,118 @@ SHARD_SCHEMA = (
 )
 
 
-def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
+def _frequent(keys: np.ndarray, fewest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(values, at, number): the keys found at least `fewest` times, commonest first, and
+    every place that holds one of them, with the number of its value.
+
+    A key in each hash slot is counted exactly; keys that share its slot wait for
+    another turn with another hash.
+    """
+    rest, salt, known = np.arange(len(keys)), 0x9E3779B97F4A7C15, 0
+    values, counts, places, numbers = [], [], [], []
+    while len(rest) >= fewest:
+        bits = min(SLOT_BITS, len(rest).bit_length() + 1)
+        slots = (keys * np.uint64(salt) >> np.uint64(64 - bits)).view(np.int64)
+        # A key is at most as frequent as its slot.
+        full = np.flatnonzero((np.bincount(slots, minlength=1 << bits) >= fewest)[slots])
+        rest, keys, slots = rest[full], keys[full], slots[full]
+        owner = np.empty(1 << bits, np.uint64)
+        owner[slots] = keys
+        own = owner[slots] == keys
+        count = np.bincount(slots[own], minlength=1 << bits)
+        found = np.flatnonzero(count >= fewest)
+        number = np.full(1 << bits, -1, np.int32)
+        number[found] = np.arange(known, known + len(found), dtype=np.int32)
+        number = np.where(own, number[slots], -1)
+        hits = np.flatnonzero(number >= 0)
+        values.append(owner[found])
+        counts.append(count[found])
+        places.append(rest[hits])
+        numbers.append(number[hits])
+        known += len(found)
+        others = np.flatnonzero(~own)
+        rest, keys, salt = rest[others], keys[others], salt * 0xD1342543DE82EF95 % (1 << 64)
+    if not known:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(-np.concatenate(counts), kind="stable")
+    rank = np.empty(known, np.int64)
+    rank[order] = np.arange(known)
+    at, number = np.concatenate(places), rank[np.concatenate(numbers)]
+    if len(places) > 1:
+        ascending = np.argsort(at, kind="stable")
+        at, number = at[ascending], number[ascending]
+    return np.concatenate(values)[order], at, number
+
+
+def _apart(hits: np.ndarray, rule: np.ndarray) -> np.ndarray:
+    """Which of the pairs that start at `hits` to replace, as neighbours overlap in one symbol.
+
+    The commoner of two overlapping pairs is chosen, and in a run of one symbol
+    every other pair.
+    """
+    none = np.iinfo(rule.dtype).max
+    overlaps = np.diff(hits) == 1
+    before = np.concatenate([[none], np.where(overlaps, rule[:-1], none)])
+    after = np.append(np.where(overlaps, rule[1:], none), none)
+    number = np.arange(len(hits))
+    even = (number - np.maximum.accumulate(np.where(rule != before, number, 0))) % 2 == 0
+    return (rule <= before) & (rule <= after) & even
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """(first_rule, rules, expands, symbols): a grammar whose symbols expand to ids.
 
     Symbol first_rule + i stands for the pair rules[i] and for expands[i] ids.
-    In a pass, of two overlapping pairs the commoner is replaced, and in a run of
-    one symbol every other pair.
+    A round counts all pairs once and replaces the frequent ones. New frequent
+    pairs can only stand beside a replaced place, so the round goes on with those
+    places alone until none is left. The last rounds ask for pairs found FEWEST times.
     """
     seq = ids.astype(np.uint32)
     first = int(seq.max()) + 1 if len(seq) else 1
-    rules, expands, n_rules = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)], 0
-    while len(seq) > 1:
-        # A pair is at most as frequent as its slot, so only pairs in full slots need an exact count.
-        slots = _slot(seq[:-1], seq[1:])
-        full = np.bincount(slots, minlength=1 << SLOT_BITS)
-        often = np.flatnonzero((full >= max(FEWEST, int(full.max()) // SHARE))[slots])
-        if not len(often):
-            break
-        # Half the bytes to sort while two symbols fit in one word.
-        word, half = (np.uint32, 16) if first + n_rules <= 1 << 16 else (np.uint64, 32)
-        keys = np.sort(seq[often].astype(word) << word(half) | seq[often + 1].astype(word))
-        at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        counts = np.diff(np.append(at, len(keys)))
-        most = int(counts.max())
-        if most < FEWEST:
-            break
-        found = np.flatnonzero(counts >= max(FEWEST, most // SHARE))
-        found = found[np.argsort(-counts[found], kind="stable")]
-        pairs = np.stack([keys[at[found]] >> word(half), keys[at[found]] & word((1 << half) - 1)], 1).astype(np.uint32)
-        # One pair a slot; a commoner pair in the same slot goes first, the other in a later pass.
-        own_slots = _slot(pairs[:, 0], pairs[:, 1])
-        _, own = np.unique(own_slots, return_index=True)
-        own = np.sort(own)
-        pairs = pairs[own]
-        table = np.full(1 << SLOT_BITS, len(pairs), np.int32)
-        table[own_slots[own]] = np.arange(len(pairs), dtype=np.int32)
-        place = table[slots[often]]
-        hits, place = often[place < len(pairs)], place[place < len(pairs)]
-        real = (pairs[place, 0] == seq[hits]) & (pairs[place, 1] == seq[hits + 1])
-        hits, place = hits[real], place[real]
-        # Neighbouring hits overlap in one symbol.
-        overlaps = np.diff(hits) == 1
-        before = np.concatenate([[len(pairs)], np.where(overlaps, place[:-1], len(pairs))])
-        after = np.append(np.where(overlaps, place[1:], len(pairs)), len(pairs))
-        number = np.arange(len(hits))
-        even = (number - np.maximum.accumulate(np.where(place != before, number, 0))) % 2 == 0
-        one = (place <= before) & (place <= after) & even
-        chosen, place = hits[one], place[one]
-        base = first + n_rules
-        seq[chosen] = base + place
-        keep = np.ones(len(seq), bool)
-        keep[chosen + 1] = False
-        seq = seq[keep]
-        known = np.concatenate(expands)
-        size = lambda s: np.where(s < first, 1, known[np.maximum(s.astype(np.int64) - first, 0)] if len(known) else 1)
-        expands.append((size(pairs[:, 0]) + size(pairs[:, 1])).astype(np.uint32))
-        rules.append(pairs)
-        n_rules += len(pairs)
-    return first, np.concatenate(rules), np.concatenate(expands), seq
+    rules, n_rules, fewest, replaced = [np.zeros((0, 2), np.uint32)], 0, len(seq) // 100, True
+    while replaced or fewest > FEWEST:
+        fewest, replaced = max(FEWEST, fewest // SHARE), False
+        at = np.arange(len(seq) - 1)
+        while len(at):
+            keys, hits, rule = _frequent(seq[at].astype(np.uint64) << np.uint64(32) | seq[at + 1], fewest)
+            if not len(keys):
+                break
+            hits = at[hits]
+            one = _apart(hits, rule)
+            chosen = hits[one]
+            seq[chosen] = first + n_rules + rule[one]
+            seq = np.delete(seq, chosen + 1)
+            rules.append(np.stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+            n_rules, replaced = n_rules + len(keys), True
+            now = chosen - np.arange(len(chosen))
+            at = np.stack([now - 1, now], 1).ravel()
+            at = at[np.concatenate([[True], at[1:] != at[:-1]]) & (at >= 0) & (at < len(seq) - 1)]
+    expands = np.ones(first + n_rules, np.uint32)
+    done = first
+    for pairs in rules:  # a rule only names symbols of earlier passes
+        expands[done : done + len(pairs)] = expands[pairs].sum(1)
+        done += len(pairs)
+    return first, np.concatenate(rules), expands[first:], seq
 
 
 def expand(first: int, rules: np.ndarray, expands: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from start to stop of a compressed shard, decoding only the symbols that hold them."""
-    sizes = np.ones(len(symbols), np.int64)
-    compound = symbols >= first
-    sizes[compound] = expands[symbols[compound].astype(np.int64) - first]
-    ends = np.cumsum(sizes)
+    sizes = np.concatenate([np.ones(first, np.uint32), expands])
+    ends = np.cumsum(sizes[symbols], dtype=np.int64)
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     if stop <= start:
         return np.zeros(0, np.uint32)
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    skipped = start - int(ends[lo] - sizes[lo])
-    seq, sizes, compound = symbols[lo:hi], sizes[lo:hi], compound[lo:hi]
-    whole: list[np.ndarray] = []  # every rule's ids; a rule only names earlier ones
-    for pair in rules.tolist():
-        whole.append(np.concatenate([whole[s - first] if s >= first else np.array([s], np.uint32) for s in pair]))
-    ids = np.concatenate([np.zeros(0, np.uint32), *whole])
-    at = np.cumsum(sizes) - sizes
-    out = np.empty(int(sizes.sum()), np.uint32)
-    out[at[~compound]] = seq[~compound]
-    rule = seq[compound].astype(np.int64) - first
-    begin = np.cumsum(expands, dtype=np.int64) - expands
-    out[ranges(at[compound], sizes[compound])] = ids[ranges(begin[rule], sizes[compound])]
-    return out[skipped : skipped + stop - start]
+    begin = int(ends[lo - 1]) if lo else 0
+    symbols = symbols[lo:hi]
+    at = ends[lo:hi] - sizes[symbols] - begin
+    out = np.empty(int(ends[hi - 1]) - begin, np.uint32)
+    while len(symbols):  # a symbol's pair takes its place, the second behind the ids of the first
+        plain = symbols < first
+        out[at[plain]] = symbols[plain]
+        pairs, at = rules[symbols[~plain] - np.uint32(first)], at[~plain]
+        symbols, at = pairs.ravel(), np.stack([at, at + sizes[pairs[:, 0]]], 1).ravel()
+    return out[start - begin : stop - begin]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:

@@ -15,7 +15,8 @@ import numpy as np
 
 from quire.llm.buffers import distinct, ranges
 
-KEPT_PIECES = 300_000  # distinct pieces a worker remembers before it starts anew
+KEPT_PIECES = 1_000_000  # distinct pieces a worker remembers before it starts anew,
+KEPT_IDS = 8_000_000  # and their ids, as pieces of scripts without spaces are long
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters, all of them
 
 # 1 letter, 2 digit, 3 other visible mark but the apostrophe, 0 anything else.
@@ -85,7 +86,7 @@ class PieceEncoder:
         """(ids, first): the ids of all texts end to end; document d holds ids[first[d]:first[d + 1]]."""
         starts = piece_starts(text, offsets, self.marks)
         pieces, codes = distinct(text, starts, np.append(starts[1:], len(text)))
-        if len(self.number) > KEPT_PIECES:
+        if len(self.number) > KEPT_PIECES or len(self.ids) > KEPT_IDS:
             self.clear()
         self.remember(pieces)
         at = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))[codes]
