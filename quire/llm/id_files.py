@@ -22,6 +22,7 @@ FEWEST = 3  # a rule holds two symbols, so a pair found only twice saves nothing
 SHARE = 8  # each round asks for pairs 1/SHARE as frequent as the round before
 SLOT_BITS = 20  # most bits of a hash slot
 SHARD_BYTES = 4 << 20  # text in a shard, about
+KEPT_PIECES = 1_000_000  # distinct pieces of text a worker remembers; takes some 100 MB
 
 SHARD_SCHEMA = (
     "part int, shard int, start long, n_ids long, doc_ids array<long>, n_tokens array<long>, "
@@ -156,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     def shards(batches):
         from pyspark import TaskContext
 
-        encode, start = kept_in_worker(library_encoder, tokenizer), 0
+        encode, start = kept_in_worker(library_encoder, tokenizer, KEPT_PIECES), 0
         for number, (rows, text, offsets) in enumerate(text_slices(batches, most=SHARD_BYTES)):
             ids, first = with_end(*encode(text, offsets), end_id)
             first_rule, rules, expands, symbols = compress(ids)

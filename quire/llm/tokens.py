@@ -15,8 +15,7 @@ import numpy as np
 
 from quire.llm.buffers import distinct, ranges
 
-KEPT_PIECES = 1_000_000  # distinct pieces a worker remembers before it starts anew,
-KEPT_IDS = 8_000_000  # and their ids, as pieces of scripts without spaces are long
+KEPT_PIECES = 300_000  # distinct pieces a worker remembers before it starts anew
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"  # letters, all of them
 
 # 1 letter, 2 digit, 3 other visible mark but the apostrophe, 0 anything else.
@@ -57,12 +56,14 @@ class PieceEncoder:
     """Encodes the texts of one task.
 
     `encode` takes a list of strings and returns their ids end to end and the
-    number of ids of each; `marks` are strings it treats as one symbol.
+    number of ids of each; `marks` are strings it treats as one symbol. More than
+    `kept` distinct pieces are forgotten.
     """
 
-    def __init__(self, encode, marks: tuple[bytes, ...] = ()):
+    def __init__(self, encode, marks: tuple[bytes, ...] = (), kept: int = KEPT_PIECES):
         self.encode = encode
         self.marks = marks
+        self.kept = kept
         self.clear()
 
     def clear(self) -> None:
@@ -86,7 +87,7 @@ class PieceEncoder:
         """(ids, first): the ids of all texts end to end; document d holds ids[first[d]:first[d + 1]]."""
         starts = piece_starts(text, offsets, self.marks)
         pieces, codes = distinct(text, starts, np.append(starts[1:], len(text)))
-        if len(self.number) > KEPT_PIECES or len(self.ids) > KEPT_IDS:
+        if len(self.number) > self.kept or len(self.ids) > 8 * self.kept:  # pieces of scripts without spaces are long
             self.clear()
         self.remember(pieces)
         at = np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces))[codes]
@@ -114,7 +115,7 @@ def kept_in_worker(make, *args):
     return store.value
 
 
-def library_encoder(tokenizer_json: str) -> PieceEncoder:
+def library_encoder(tokenizer_json: str, kept: int = KEPT_PIECES) -> PieceEncoder:
     """A PieceEncoder that runs the tokenizers library on each distinct piece.
 
     Pieces of plain letters are single words, so they go straight to the
@@ -151,4 +152,4 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
         lengths = own[place]
         return ids[ranges((np.cumsum(own) - own)[place], lengths)], lengths
 
-    return PieceEncoder(encode, tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()))
+    return PieceEncoder(encode, tuple(t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), kept)
