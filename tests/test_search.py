@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from quire.operators import ranking, search
+from quire.operators import ranking, search, terms
 
 GOLDEN = [
     ("/c/a/f/1.txt", "1.txt", "The cat sat.\nThe cat, the CAT!\nA dog's day\n"),
@@ -60,3 +60,13 @@ def test_highlight_matches_before_escaping(spark):
     assert got[0] == "C" + mark.format("amp") + " &amp; &lt;b&gt;"
     assert got[1] == ""
     assert got[2] == "a&#x27;b&quot;" + mark.format("AMP")
+
+
+def test_terms_are_counted_within_their_document(spark):
+    docs = spark.createDataFrame([("1", "1.txt", "b a B, c\nb"), ("2", "2.txt", "42"), ("3", "3.txt", "a")], golden(spark).schema)
+    counts = terms.term_counts(docs)
+    assert sorted((r.doc_path, r.term, r.n, r.doc_len) for r in counts.collect()) == [
+        ("1", "a", 1, 5), ("1", "b", 3, 5), ("1", "c", 1, 5), ("3", "a", 1, 1)
+    ]
+    # An aggregate would hold the terms of all documents of a task in memory.
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
