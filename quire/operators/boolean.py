@@ -1,14 +1,33 @@
-"""Queries that combine words with OR and NOT."""
+"""Queries that combine words with OR and NOT.
+
+A query with OR or NOT may match most documents, so one row for each match would
+grow with the number of queries times that of documents. Instead, documents are
+dealt out in blocks with their postings. Each block tests all queries and gives
+for each only its number of matches and those that can be among the best.
+"""
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import clean_query, lower_letter_runs
+from quire.operators.ranking import EQUAL
 from quire.operators.several_words import best_matches
 from quire.session import materialize
 
+# Ship this module's functions to Python workers by value, so executors need
+# only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK = 1 << 19  # postings that a task tests queries against at once, about
+SHARE = 1 << 15  # queries that a block is tested for at once, about
+
 OR = r"(?:^| )or(?= |$)"
 # NOT, repeated or not, and the word it leaves out.
 NOT = r"\bnot(?: not)* (?!not\b)([a-z]+)"
@@ -22,6 +41,48 @@ def alternatives(words: Column) -> Column:
     )
 
 
+def _best(found: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Those of the documents found, which are in path order, that can be among the k best."""
+    if len(found) <= k:
+        return found
+    held = scores[found]
+    least = np.partition(held, len(held) - k)[len(held) - k]
+    above = held > least * (1 + EQUAL)
+    equal = ~above & (held >= least * (1 - EQUAL))
+    return np.concatenate([found[above], found[equal][:k]])
+
+
+def _test_block(postings: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """words, doc_path, doc_name, score, n_found: each query's best matches in a block, the first with their number."""
+    docs, paths = pd.factorize(postings["doc_path"], sort=True)
+    names = np.empty(len(paths), object)
+    names[docs] = postings["doc_name"]
+    tfidf = postings["tfidf"].to_numpy()
+    holders = postings.groupby("term").indices
+    nowhere = np.empty(0, np.int64)
+    out = []
+    for words, parts in zip(queries["words"], queries["parts"]):
+        matches = np.zeros(len(paths), bool)
+        for part in parts:
+            meets = np.ones(len(paths), bool)
+            for term in part["required"]:
+                holds = np.zeros(len(paths), bool)
+                holds[docs[holders.get(term, nowhere)]] = True
+                meets &= holds
+            for term in part["excluded"]:
+                meets[docs[holders.get(term, nowhere)]] = False
+            matches |= meets
+        found = np.flatnonzero(matches)
+        if len(found):
+            scores = np.zeros(len(paths))
+            for term in sorted({t for part in parts for t in part["required"]}):
+                rows = holders.get(term, nowhere)
+                scores[docs[rows]] += tfidf[rows]
+            for i, doc in enumerate(_best(found, scores, k)):
+                out.append((words, paths[doc], names[doc], scores[doc], 0 if i else len(found)))
+    return pd.DataFrame(out, columns=["words", "doc_path", "doc_name", "score", "n_found"])
+
+
 def boolean_search(requests: DataFrame, scores: DataFrame, k: int = 10) -> DataFrame:
     """words, rank, doc_path, doc_name, score, n_matches: the k best documents for queries with OR or NOT.
 
@@ -34,16 +95,18 @@ def boolean_search(requests: DataFrame, scores: DataFrame, k: int = 10) -> DataF
     runs = lower_letter_runs(clean_query("query"))
     queries = requests.select(runs.alias("w")).where(F.arrays_overlap("w", F.array(F.lit("or"), F.lit("not")))).select(F.array_join("w", " ").alias("words"))
     queries = materialize(queries.distinct().withColumn("parts", F.filter(alternatives(F.col("words")), lambda p: F.size(p["required"]) > 0)))
-    wanted = F.array_distinct(F.flatten("parts.required"))
-    terms = queries.select("words", wanted.alias("wanted"), F.explode(F.array_union(wanted, F.flatten("parts.excluded"))).alias("term"))
-    terms = terms.select("words", "term", F.array_contains("wanted", F.col("term")).alias("is_wanted"))
-    held = (
-        scores.join(terms, "term")
-        .groupBy("words", "doc_path", "doc_name")
-        .agg(F.collect_set("term").alias("held"), F.sum(F.when(F.col("is_wanted"), F.col("tfidf"))).alias("score"))
-        .where(F.col("score").isNotNull())
+    terms = queries.select(F.explode(F.flatten(F.transform("parts", lambda p: F.concat(p["required"], p["excluded"])))).alias("term")).distinct()
+    postings = materialize(scores.join(terms, "term", "left_semi").select("term", "doc_path", "doc_name", "tfidf"))
+    n_blocks, n_shares = postings.count() // BLOCK + 1, queries.count() // SHARE + 1
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    blocks = postings.withColumn("block", deal("doc_path", n_blocks)).withColumn("share", each(n_shares))
+    shares = queries.withColumn("share", deal("words", n_shares)).withColumn("block", each(n_blocks))
+    found = materialize(
+        blocks.groupBy("block", "share").cogroup(shares.groupBy("block", "share")).applyInPandas(
+            lambda p, q: _test_block(p, q, k), "words string, doc_path string, doc_name string, score double, n_found long"
+        )
     )
-    meets = lambda p: (F.size(F.array_except(p["required"], F.col("held"))) == 0) & ~F.arrays_overlap(p["excluded"], F.col("held"))
-    matches = materialize(held.join(queries, "words").where(F.exists("parts", meets)).select("words", "doc_path", "doc_name", "score"))
-    totals = matches.groupBy("words").agg(F.count("*").alias("n_matches"))
-    return best_matches(matches, k).join(totals, "words").select("words", "rank", "doc_path", "doc_name", "score", "n_matches")
+    totals = found.groupBy("words").agg(F.sum("n_found").alias("n_matches"))
+    best = best_matches(found.drop("n_found"), k)
+    return best.join(totals, "words").select("words", "rank", "doc_path", "doc_name", "score", "n_matches")

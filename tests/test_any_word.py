@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import any_word, boolean, ranking, terms
+from quire.operators import any_word, boolean, ranking, several_words, terms
 from quire.plans import search
 from quire.sources.search_log import with_clean_query
 from tests.conftest import data_root
@@ -112,3 +112,17 @@ def test_boolean_search(spark):
         got.setdefault(r.words, []).append((r["rank"], r.doc_path, r.n_matches))
     want = brute_boolean(held_terms(scores), queries, k=5)
     assert {k: sorted(v) for k, v in got.items()} == want and len(want) >= 8 and "alpha not alpha" not in want
+
+
+def test_boolean_search_keeps_no_row_for_each_match(spark, monkeypatch):
+    """Many queries that match most documents must not be written out match by match."""
+    kept = []
+    for module in (boolean, several_words):
+        monkeypatch.setattr(module, "materialize", lambda df: kept.append(df.cache()) or kept[-1])
+    docs = [(f"/c/a/f/{i:02d}", f"{i:02d}", "common" + " x" * i) for i in range(40)]
+    scores = terms.tfidf_scores(spark.createDataFrame(docs, "doc_path string, doc_name string, text string"))
+    queries = [f"common or none{'abcdefghij'[i]}" for i in range(10)]
+    got = boolean.boolean_search(asked(spark, *queries), scores, k=2).collect()
+    # All scores are zero, so the smallest paths come first.
+    assert sorted((r.words, r["rank"], r.doc_name, r.n_matches) for r in got) == [(q, i + 1, f"{i:02d}", 40) for q in queries for i in range(2)]
+    assert max(df.count() for df in kept) < 40 * len(queries)
