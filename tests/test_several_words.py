@@ -44,6 +44,17 @@ def test_phrase_search(spark):
         ("a a", "1", 2, [0, 1]), ("a a a", "1", 2, [0]), ("cat the cat", "2", 1, [2]), ("the cat", "1", 1, [0]), ("the cat", "2", 1, [1, 3])]
 
 
+def test_phrases_share_the_places_of_a_pair(spark, monkeypatch):
+    """However many phrases hold a common pair, its places are gathered once for each line."""
+    kept = []
+    monkeypatch.setattr(several_words, "materialize", lambda df: kept.append(df.cache()) or kept[-1])
+    docs = spark.createDataFrame([(f"/c/a/f/{i}", f"{i}", f"of the w{i} of the end") for i in range(6)], SCHEMA)
+    queries = [f"of the w{i}" for i in range(6)] + [f"of the v{i}" for i in range(6)]
+    found = several_words.phrase_search(asked(spark, *queries), index.line_store(docs)).collect()
+    assert sorted((r.phrase, r.doc_name, r.starts) for r in found) == [(f"of the w{i}", f"{i}", [0]) for i in range(6)]
+    assert sorted((r.pair, r.places) for df in kept for r in df.collect()) == sorted([("of the", [0, 3])] * 6 + [(f"the w{i}", [1]) for i in range(6)])
+
+
 def test_match_starts(spark):
     df = spark.createDataFrame([("Banana", "ana"), ("\U0001f600 CAT cat", "cat"), ("İs", "i"), ("", "a"), ("b", "a")], "line string, q string")
     assert [r.s for r in df.select(search.match_starts(F.col("line"), F.col("q")).alias("s")).collect()] == [[1], [2, 6], [0], [], []]
