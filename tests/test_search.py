@@ -41,6 +41,14 @@ def test_snippets(spark):
     ]
 
 
+def test_hits_become_rows_before_they_take_their_lines(spark):
+    """A text of one long line must not be in memory once for every query that hits it."""
+    docs = golden(spark)
+    hits = search.keyword_search(queries(spark, ["cat"]), ranking.ranked_index(docs), docs)
+    exploded = [x for x in hits._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in x]
+    assert exploded and not any("prev_line" in x for x in exploded)
+
+
 def test_match_lines_one_per_line(spark):
     docs = spark.createDataFrame([("/c/a/f/x.txt", "x.txt", "x x\nx\nx\nx")], "doc_path string, doc_name string, text string")
     hits = search.keyword_search(queries(spark, ["x"]), ranking.ranked_index(docs), docs).collect()
