@@ -29,6 +29,12 @@ def test_core_jobs_stay_on_the_jvm(spark):
             assert node not in p
 
 
+def test_postings_are_gathered_where_the_document_is(spark):
+    docs = spark.createDataFrame([("/c/a/f/1.txt", "1.txt", "the cat\nThe cat cat")], "doc_path string, doc_name string, text string")
+    for df in (index.line_postings(docs),):
+        assert "Exchange" not in plan(df) and "Aggregate" not in plan(df)
+
+
 def test_windows_are_partitioned(spark):
     p = plan(corpus.build_ranked_index(spark, tables("sf0.001")))
     assert "Window [row_number() windowspecdefinition(term" in p
