@@ -31,7 +31,7 @@ def test_core_jobs_stay_on_the_jvm(spark):
 
 def test_postings_are_gathered_where_the_document_is(spark):
     docs = spark.createDataFrame([("/c/a/f/1.txt", "1.txt", "the cat\nThe cat cat")], "doc_path string, doc_name string, text string")
-    for df in (index.line_postings(docs),):
+    for df in (index.line_postings(docs), index.full_text_line_index(docs)):
         assert "Exchange" not in plan(df) and "Aggregate" not in plan(df)
 
 
