@@ -68,3 +68,16 @@ def test_template_pages_are_compared_in_proportion_to_their_number(spark):
     sizes = Counter(group.values())
     got = {x.doc_path: (x.group_id, x.group_size) for x in near_duplicate_groups(docs).collect()}
     assert got == {p: (g, sizes[g]) for p, g in group.items() if sizes[g] > 1}
+
+
+def test_minhash_pairs_of_copies_are_found_without_comparing_copies(spark):
+    r = random.Random(11)
+    words = [_word(r) for _ in range(104)]
+    near = words[:-5] + [_word(r) for _ in range(5)]  # Jaccard 95 / 105
+    rows = [(f"/c/{i}", " ".join(words)) for i in range(4)] + [("/n/0", " ".join(near)), ("/n/1", " ".join(near)), ("/o", " ".join(_word(r) for _ in range(60)))]
+    pairs = near_duplicates.minhash_similar_pairs(spark.createDataFrame(rows, "doc_path string, text string"))
+    got = {(x.doc_a, x.doc_b): round(x.est_jaccard, 6) for x in pairs.collect()}
+    paths = [p for p, _ in rows[:-1]]
+    assert got == {(a, b): 1.0 if a[1] == b[1] else round(95 / 105, 6) for a in paths for b in paths if a < b}
+    # Texts themselves are not joined, only their numbers.
+    assert "datasetA" not in pairs._jdf.queryExecution().toString()
