@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quire.operators import approx, keywords, near_duplicates, terms
+from quire.operators import approx, keywords, models, near_duplicates, terms
 
 SCHEMA = "doc_path string, doc_name string, text string"
 WORDS = ["alpha", "beta", "gamma", "delta", "eps", "zeta", "eta", "theta", "iota", "kappa", "lam", "mu"]
@@ -132,3 +132,15 @@ def test_approx_top_terms(spark):
     assert len(got) == 5 and all(got[t] == exact[t] for t in got)
     fifth = sorted(exact.values(), reverse=True)[4]
     assert all(t in got for t, d in exact.items() if d >= 1.01 * fifth)
+
+
+def test_words_meet_their_contexts_without_a_join_of_places(spark, capsys):
+    docs = spark.createDataFrame([("/c/a/f/1.txt", "1.txt", "cat sat cat"), ("/c/a/f/2.txt", "2.txt", "dog"), ("/c/a/f/3.txt", "3.txt", "1 2")], SCHEMA)
+    vectors = models.term_embeddings(docs, size=4)
+    vectors.explain()
+    assert not re.search(r"Join \[doc_path", capsys.readouterr().out)
+    found = {r.term: r.vector for r in vectors.collect()}
+    # cat meets sat twice and itself once: of 6 meetings, sat is in 2 and cat in 4, so only cat and sat meet more often than by chance.
+    assert set(found) == {"cat", "sat", "dog"}
+    assert found["dog"] == [0.0] * 4
+    assert all(abs(x) == pytest.approx(0.5) for term in ("cat", "sat") for x in found[term])
