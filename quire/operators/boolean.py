@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import clean_query, lower_letter_runs
 from quire.operators.ranking import EQUAL
 from quire.operators.several_words import best_matches
-from quire.session import as_table
+from quire.session import as_table as materialize
 
 # Ship this module's functions to Python workers by value, so executors need
 # only numpy and pandas, not this package.
@@ -94,15 +94,15 @@ def boolean_search(requests: DataFrame, scores: DataFrame, k: int = 10) -> DataF
     """
     runs = lower_letter_runs(clean_query("query"))
     queries = requests.select(runs.alias("w")).where(F.arrays_overlap("w", F.array(F.lit("or"), F.lit("not")))).select(F.array_join("w", " ").alias("words"))
-    queries = as_table(queries.distinct().withColumn("parts", F.filter(alternatives(F.col("words")), lambda p: F.size(p["required"]) > 0)))
+    queries = materialize(queries.distinct().withColumn("parts", F.filter(alternatives(F.col("words")), lambda p: F.size(p["required"]) > 0)))
     terms = queries.select(F.explode(F.flatten(F.transform("parts", lambda p: F.concat(p["required"], p["excluded"])))).alias("term")).distinct()
-    postings = as_table(scores.join(terms, "term", "left_semi").select("term", "doc_path", "doc_name", "tfidf"))
+    postings = materialize(scores.join(terms, "term", "left_semi").select("term", "doc_path", "doc_name", "tfidf"))
     n_blocks, n_shares = postings.count() // BLOCK + 1, queries.count() // SHARE + 1
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     blocks = postings.withColumn("block", deal("doc_path", n_blocks)).withColumn("share", each(n_shares))
     shares = queries.withColumn("share", deal("words", n_shares)).withColumn("block", each(n_blocks))
-    found = as_table(
+    found = materialize(
         blocks.groupBy("block", "share").cogroup(shares.groupBy("block", "share")).applyInPandas(
             lambda p, q: _test_block(p, q, k), "words string, doc_path string, doc_name string, score double, n_found long"
         )
